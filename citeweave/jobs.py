@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.operators import analytics, children, citations, entities
+from citeweave.operators import analytics, children, citations, entities, graph, store
 from citeweave.operators.citations import current_articles
 from citeweave.operators.children import current_with
+from citeweave.plans import export, load, tables, updates
+from citeweave.session import new_output_dir
 from citeweave.sources.feed import parse_citations, read_feed, read_table, valid_citations
 
 
@@ -256,7 +258,230 @@ def article_journal(spark: SparkSession, folder: str) -> DataFrame:
 def chemical_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Chemicals by registry number and name with their article counts."""
     cur = current_with(_feed(spark, folder), "chemicals")
-    chems = children.unnest_chemicals(cur).join(
-        cur.select(F.col("id").alias("article_id"), "file_name", "record_no"), "article_id"
-    )
-    return entities.chemical_dimension(chems)
+    return entities.chemical_dimension(children.unnest_chemicals(cur, carry=("file_name", "record_no")))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def top_keywords_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The three keywords used by the most current, non-retracted articles in each year."""
+    return analytics.top_keywords_per_year(_feed(spark, folder))
+
+
+def most_cited_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 PMIDs cited by the most current articles."""
+    return analytics.most_cited(_feed(spark, folder))
+
+
+def journal_year_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per journal and year with the retracted share."""
+    return analytics.journal_year_output(_feed(spark, folder))
+
+
+def citation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outgoing citing references per current article."""
+    return analytics.citation_counts(_feed(spark, folder))
+
+
+def mesh_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptor pairs that head the same current articles, with lift."""
+    return analytics.mesh_cooccurrence(_feed(spark, folder))
+
+
+def author_collaboration(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct articles and co-authors per author natural key."""
+    return analytics.author_collaboration(_feed(spark, folder))
+
+
+def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct authors per journal."""
+    return analytics.approx_distinct_authors(_feed(spark, folder))
+
+
+def heavy_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword names used by at least 0.1 percent of keyword occurrences."""
+    return analytics.heavy_keywords(_feed(spark, folder))
+
+
+def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of current articles over the in-feed citation graph."""
+    nodes, edges = graph.citation_graph(_feed(spark, folder))
+    return graph.pagerank(nodes, edges)
+
+
+def citation_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Weakly connected components of the in-feed citation graph."""
+    nodes, edges = graph.citation_graph(_feed(spark, folder))
+    return graph.components(nodes, edges)
+
+
+def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """One descriptor UI per vocabulary name."""
+    return analytics.load_vocabulary(read_table(spark, folder, "mesh_vocab"))
+
+
+def match_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Heading names matched against the vocabulary."""
+    return analytics.match_vocabulary(_feed(spark, folder), read_table(spark, folder, "mesh_vocab"))
+
+
+# ---------------------------------------------------------------- the stored article table
+
+
+def _store(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "article_store")
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "key_requests")
+
+
+def hot_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most requested PMIDs and whether they are stored."""
+    return analytics.hot_requests(_requests(spark, folder), _store(spark, folder))
+
+
+def loaded_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ids with their best version and copy count."""
+    return store.loaded_ids(_store(spark, folder))
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ids that occur more than once."""
+    return store.key_violations(_store(spark, folder))
+
+
+def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows breaking the declared column rules."""
+    return store.validate_rows(_store(spark, folder))
+
+
+def lookup_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers to get requests."""
+    return store.lookup_by_key(_requests(spark, folder), _store(spark, folder))
+
+
+def exists_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers to exists requests."""
+    return store.exists_by_key(_requests(spark, folder), _store(spark, folder))
+
+
+def delete_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply delete requests: write the remaining rows as a new table version and
+    the deleted keys that matched nothing beside it; returns the new version."""
+    remaining, missing = store.delete_by_key(_requests(spark, folder), _store(spark, folder))
+    out = new_output_dir(spark, "delete_by_key")
+    missing.write.parquet(f"{out}/missing_keys")
+    remaining.write.parquet(f"{out}/article_store")
+    return spark.read.parquet(f"{out}/article_store").select("id", "version", "title", "source_file", "loaded_at")
+
+
+# ---------------------------------------------------------------- loads and versioned changes
+
+
+def load_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole batch load: every table written under a fresh folder; returns the article rows."""
+    written = load.load_feed(_feed(spark, folder), new_output_dir(spark, "load_feed"))
+    return load.load_result(written["articles"])
+
+
+def dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load would store, per file, without storing article rows."""
+    return load.dry_run(_feed(spark, folder))
+
+
+def title_abstract(spark: SparkSession, folder: str) -> DataFrame:
+    """Id, title and abstract of every current article."""
+    return load.title_abstract(_feed(spark, folder))
+
+
+def write_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Current articles written as a table partitioned by id range; returns the bibliographic columns."""
+    table = load.write_articles(_feed(spark, folder), f"{new_output_dir(spark, 'write_articles')}/articles")
+    return table.select("id", *load.WRITE_COLUMNS)
+
+
+def append_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the loaded current versions whose id is not stored yet, as a new table version."""
+    candidates = load.current_rows(_feed(spark, folder))
+    decided, appended = store.append_rows(candidates, _store(spark, folder))
+    out = new_output_dir(spark, "append_rows")
+    decided = decided.select("id", "version", "title", "appended")
+    decided.write.parquet(f"{out}/decisions")
+    stored = _store(spark, folder)
+    new_rows = appended.select(
+        *[F.col(c) if c in appended.columns else F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in stored.columns]
+    ).withColumn("loaded_at", F.current_timestamp())
+    stored.unionByName(new_rows).write.parquet(f"{out}/article_store")
+    return spark.read.parquet(f"{out}/decisions")
+
+
+def upsert_versioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed's current versions into the stored table as a new table version."""
+    merged = updates.upsert_versioned(_store(spark, folder), _feed(spark, folder))
+    out = new_output_dir(spark, "upsert_versioned")
+    merged.write.parquet(f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged").select("id", "action", "version", "source_file")
+
+
+def replace_children(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword links after replacing the links of updated articles."""
+    return updates.replace_children(_feed(spark, folder))
+
+
+def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current versions after applying deletion notices."""
+    current, _ = updates.apply_deletions(_feed(spark, folder))
+    return current.select("id", "version", "file_name")
+
+
+def load_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply update files to the stored table; the new version is written under a fresh folder."""
+    rows, missing = updates.load_updates(_store(spark, folder), _feed(spark, folder))
+    out = new_output_dir(spark, "load_updates")
+    missing.write.parquet(f"{out}/missing_deleted_ids")
+    rows.write.parquet(f"{out}/article_store")
+    return spark.read.parquet(f"{out}/article_store")
+
+
+# ---------------------------------------------------------------- table model and export
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create every target table empty; returns the declared model."""
+    return tables.create_tables(spark, new_output_dir(spark, "create_tables"))
+
+
+def evolve_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored article table up to the current model, keeping its rows; returns the new version."""
+    evolved = tables.evolve(_store(spark, folder), "articles")
+    out = f"{new_output_dir(spark, 'evolve_tables')}/article_store"
+    evolved.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def export_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Load the feed and write the article and child tables to a database over JDBC.
+
+    Without ``url`` the tables go to an embedded Derby database in a fresh
+    folder under the checkpoint root, which only this process can open.
+    """
+    written = load.load_feed(_feed(spark, folder), new_output_dir(spark, "export_jdbc"))
+    if url is None:
+        url = f"jdbc:derby:{new_output_dir(spark, 'export_jdbc_db')}/db;create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    chosen = {name: written[name] for name in ("articles", "authors", "keywords", "citations", "mesh_descriptors", "chemicals")}
+    chosen["articles"] = chosen["articles"].drop("full_abstract")
+    return export.export_tables(chosen, url, properties)
+
+
+# ---------------------------------------------------------------- feed files on storage
+
+
+def scan_compressed(spark: SparkSession, path: str) -> DataFrame:
+    """Citations read straight from a folder of plain, gzip or bzip2 feed files."""
+    from citeweave.sources.files import read_feed_folder
+
+    parsed = parse_citations(read_feed_folder(spark, path))
+    return parsed.select("file_name", "record_no", "pmid_text")

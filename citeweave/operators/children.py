@@ -42,13 +42,13 @@ def current_with(records: DataFrame, *lists: str, extra: dict | None = None) ->
     return current_articles(records, payload)
 
 
-def _explode(cur: DataFrame, list_col: str) -> DataFrame:
-    return cur.select(F.col("id").alias("article_id"), F.posexplode(list_col).alias("pos", "e")).withColumn(
+def _explode(cur: DataFrame, list_col: str, carry: tuple = ()) -> DataFrame:
+    return cur.select(F.col("id").alias("article_id"), *carry, F.posexplode(list_col).alias("pos", "e")).withColumn(
         "pos", F.col("pos").cast("int")
     )
 
 
-def unnest_keywords(cur: DataFrame) -> DataFrame:
+def unnest_keywords(cur: DataFrame, carry: tuple = ()) -> DataFrame:
     """Keyword occurrences over all keyword lists, in document order, with the list's owner."""
     flat = F.flatten(
         F.transform(
@@ -59,9 +59,10 @@ def unnest_keywords(cur: DataFrame) -> DataFrame:
             ),
         )
     )
-    e = cur.select("id", flat.alias("kw"))
-    return _explode(e, "kw").select(
+    e = cur.select("id", *carry, flat.alias("kw"))
+    return _explode(e, "kw", carry).select(
         "article_id",
+        *carry,
         "pos",
         F.col("e.owner").alias("owner"),
         is_yes("e.flag").alias("major_topic"),
@@ -69,10 +70,11 @@ def unnest_keywords(cur: DataFrame) -> DataFrame:
     )
 
 
-def unnest_authors(cur: DataFrame) -> DataFrame:
-    e = _explode(cur, "authors")
+def unnest_authors(cur: DataFrame, carry: tuple = ()) -> DataFrame:
+    e = _explode(cur, "authors", carry)
     return e.select(
         "article_id",
+        *carry,
         "pos",
         F.col("e.LastName").alias("last_name"),
         F.col("e.ForeName").alias("first_name"),
@@ -97,11 +99,12 @@ def unnest_publication_types(cur: DataFrame) -> DataFrame:
     return e.select("article_id", "pos", F.col("e._UI").alias("ui"), F.col("e._VALUE").alias("name"))
 
 
-def unnest_mesh_descriptors(cur: DataFrame) -> DataFrame:
-    e = _explode(cur, "headings")
+def unnest_mesh_descriptors(cur: DataFrame, carry: tuple = ()) -> DataFrame:
+    e = _explode(cur, "headings", carry)
     d = F.col("e.DescriptorName")
     return e.select(
         "article_id",
+        *carry,
         "pos",
         d["_VALUE"].alias("name"),
         d["_UI"].alias("ui"),
@@ -126,10 +129,11 @@ def unnest_mesh_qualifiers(cur: DataFrame) -> DataFrame:
     )
 
 
-def unnest_chemicals(cur: DataFrame) -> DataFrame:
-    e = _explode(cur, "chemicals")
+def unnest_chemicals(cur: DataFrame, carry: tuple = ()) -> DataFrame:
+    e = _explode(cur, "chemicals", carry)
     return e.select(
         "article_id",
+        *carry,
         "pos",
         F.col("e.RegistryNumber").alias("registry"),
         F.col("e.NameOfSubstance._VALUE").alias("name"),

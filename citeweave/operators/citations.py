@@ -304,3 +304,17 @@ def composite_keys(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def deletion_kinds() -> tuple[str, str, str]:
     return ARTICLE, BOOK_ARTICLE, DELETION
+
+
+# Reference SQL (DuckDB dialect): per-file bookkeeping stated straight from the
+# element names, without parsing XML.
+
+SOURCE_LINEAGE_SQL = """
+WITH arts AS (
+  SELECT file_name, record_no FROM feed_records
+  WHERE regexp_extract(record_xml, '^\\s*<([A-Za-z_][-A-Za-z0-9_.]*)', 1) = 'PubmedArticle'
+)
+SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_id, count(*) AS citations,
+  min(record_no) AS first_record, max(record_no) AS last_record
+FROM arts GROUP BY file_name
+"""

@@ -36,6 +36,8 @@ def spread(df: DataFrame) -> DataFrame:
     splits than the cluster has cores is hash-partitioned on its row key
     before parsing, so parsing, the expensive step, runs in parallel.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
