@@ -59,8 +59,13 @@ def filter_has_article(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid(spark: SparkSession, folder: str) -> DataFrame:
-    """Unloadable citations with the reason and their raw XML."""
-    return citations.quarantine_invalid(_feed(spark, folder))
+    """Split the feed in one parse: unloadable citations (reason and raw XML) go to
+    their own ``quarantine`` table, loadable ones to ``valid``, from where a load
+    continues. Returns the quarantine table read back."""
+    out = new_output_dir(spark, "quarantine_invalid")
+    quarantined, valid = load.split_quarantine(_feed(spark, folder), f"{out}/staged")
+    load.write_table(valid, f"{out}/valid")
+    return load.write_table(quarantined, f"{out}/quarantine")
 
 
 def load_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +124,15 @@ def major_topic_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def composite_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Journal natural keys as position:value strings."""
-    keys, _ = citations.composite_keys(_feed(spark, folder))
-    return keys
+    """Journal natural keys as position:value strings.
+
+    A journal occurrence with a missing key part is an error for this job; the
+    number of such occurrences is written to ``rejected`` beside the keys.
+    """
+    out = new_output_dir(spark, "composite_keys")
+    keys, rejected = citations.composite_keys(_feed(spark, folder), materialize=True)
+    load.write_table(rejected, f"{out}/rejected")
+    return load.write_table(keys, f"{out}/keys")
 
 
 # ---------------------------------------------------------------- versions
@@ -229,9 +240,17 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_many_to_many(spark: SparkSession, folder: str) -> DataFrame:
-    """Authors stored once by natural key and linked to current articles."""
-    _, _, with_keys = entities.author_tables(unnest_authors(spark, folder))
-    return with_keys
+    """Authors stored once by natural key and linked to current articles.
+
+    Writes the author dimension (one ``author_id`` per natural key) and the
+    bridge of (article_id, author_id, pos); returns the bridge with the
+    natural key columns and each key's article count.
+    """
+    out = new_output_dir(spark, "normalize_many_to_many")
+    dimension, bridge, _ = entities.author_tables(unnest_authors(spark, folder))
+    dimension = load.write_table(dimension, f"{out}/author_dimension")
+    bridge = load.write_table(bridge, f"{out}/article_authors")
+    return entities.bridge_with_keys(bridge, dimension)
 
 
 def bridge_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,18 +450,41 @@ def replace_children(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
-    """Current versions after applying deletion notices."""
-    current, _ = updates.apply_deletions(_feed(spark, folder))
+    """Current versions after applying deletion notices.
+
+    Writes the surviving current articles, every child, dimension and bridge
+    table derived from them alone (so removed articles leave no child rows),
+    and the listed PMIDs that matched no arrival. Returns id, version, file.
+    """
+    out = new_output_dir(spark, "apply_deletions")
+    current, unmatched = updates.apply_deletions(_feed(spark, folder), {"mc": F.col("mc"), "pd": F.col("pd")})
+    current = load.write_table(current, f"{out}/current")
+    for name, df in load.child_tables(current).items():
+        load.write_table(df, f"{out}/{name}")
+    load.write_table(unmatched, f"{out}/unmatched_deletions")
     return current.select("id", "version", "file_name")
 
 
 def load_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply update files to the stored table; the new version is written under a fresh folder."""
-    rows, missing = updates.load_updates(_store(spark, folder), _feed(spark, folder))
+    """Apply update files to the stored table; the new version is written under a fresh folder.
+
+    Beside the new article table it writes the child changes: ``child_removed``
+    lists the ids whose stored child and bridge rows are dropped (replaced or
+    deleted articles) and ``children/<table>`` the rows that take their place,
+    derived from the winning update records only. Deleted ids that were not
+    stored are listed in ``missing_deleted_ids``.
+    """
+    feed = _feed(spark, folder)
+    rows, missing = updates.load_updates(_store(spark, folder), feed)
     out = new_output_dir(spark, "load_updates")
-    missing.write.parquet(f"{out}/missing_deleted_ids")
-    rows.write.parquet(f"{out}/article_store")
-    return spark.read.parquet(f"{out}/article_store")
+    load.write_table(missing, f"{out}/missing_deleted_ids")
+    table = load.write_table(rows, f"{out}/article_store")
+    removed, winners = updates.child_changes(_store(spark, folder), feed, table)
+    load.write_table(removed, f"{out}/child_removed")
+    winners = load.write_table(winners, f"{out}/child_winners")
+    for name, df in load.child_tables(winners).items():
+        load.write_table(df, f"{out}/children/{name}")
+    return table
 
 
 # ---------------------------------------------------------------- table model and export

@@ -16,6 +16,7 @@ from citeweave.functions.numbers import unsigned
 from citeweave.functions.text import assemble_sections, strip_markup
 from citeweave.operators.versions import choose_current
 from citeweave.operators.ordering import rank_in_order
+from citeweave.session import cut_lineage
 from citeweave.sources.feed import (
     ARTICLE,
     BOOK_ARTICLE,
@@ -280,11 +281,13 @@ def major_topic_flags(records: DataFrame) -> DataFrame:
     )
 
 
-def composite_keys(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def composite_keys(records: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Journal natural keys as ``0:iso|1:issn|2:title``; also the count of rejected occurrences.
 
     Returns ``(keys, rejected)`` where ``rejected`` is a one-row frame holding
-    the number of Journal occurrences with a missing part.
+    the number of Journal occurrences with a missing part. With
+    ``materialize`` the journal triples are checkpointed once, so computing
+    both results parses the feed a single time.
     """
     p = _well_formed(records).where(F.col("mc.Article.Journal").isNotNull())
     j = p.select(
@@ -292,6 +295,8 @@ def composite_keys(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("mc.Article.Journal.ISSN").alias("issn"),
         F.col("mc.Article.Journal.Title").alias("title"),
     )
+    if materialize:
+        j = cut_lineage(j)
     complete = F.col("iso_abbreviation").isNotNull() & F.col("issn").isNotNull() & F.col("title").isNotNull()
     keys = (
         j.where(complete)

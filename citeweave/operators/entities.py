@@ -47,10 +47,12 @@ def author_tables(authors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     links = keyed.groupBy("article_id", "author_id", *AUTHOR_KEY).agg(F.min("pos").cast("int").alias("pos"))
     per_author = links.groupBy("author_id", *AUTHOR_KEY).agg(F.count(F.lit(1)).alias("articles"))
     bridge = links.select("article_id", "author_id", "pos")
-    with_keys = links.join(per_author.select("author_id", "articles"), "author_id").select(
-        "article_id", *AUTHOR_KEY, "pos", "articles"
-    )
-    return per_author, bridge, with_keys
+    return per_author, bridge, bridge_with_keys(bridge, per_author)
+
+
+def bridge_with_keys(bridge: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The author bridge with each author's natural key and article count, joined on ``author_id``."""
+    return bridge.join(dimension, "author_id").select("article_id", *AUTHOR_KEY, "pos", "articles")
 
 
 def type_bridge(types: DataFrame) -> DataFrame:

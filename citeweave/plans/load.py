@@ -69,6 +69,11 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` (never over an existing one) and read it back."""
+    return _write(df, path)
+
+
 def write_partitioned_articles(articles: DataFrame, path: str) -> DataFrame:
     """Write articles partitioned by id range, range-partitioned on id so files are balanced."""
     shuffled = articles.withColumn("id_range", (F.col("id") / F.lit(ID_RANGE)).cast("bigint"))
@@ -96,6 +101,21 @@ def stage(records: DataFrame, path: str) -> DataFrame:
     return _write(e, path)
 
 
+def split_quarantine(records: DataFrame, staged_path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every citation once into ``staged_path``: ``(quarantined, valid)``.
+
+    ``quarantined`` has file_name, record_no, reason and the raw XML of each
+    unloadable PubmedArticle; ``valid`` the loadable ones with ``id``,
+    ``version`` and the parsed citation, ready for version choice.
+    """
+    staged = stage(records, staged_path).where(F.col("element") == ARTICLE)
+    quarantined = staged.where(F.col("reason").isNotNull()).select(
+        "file_name", "record_no", "reason", F.col("record_xml").alias("raw")
+    )
+    valid = valid_citations(staged).drop("record_xml", "reason", "deletion_pmids")
+    return quarantined, valid
+
+
 CHILD_TABLES = {
     "keywords": "keywords",
     "authors": "authors",
