@@ -151,8 +151,18 @@ def mesh_cooccurrence(records: DataFrame, min_articles: int = 5) -> DataFrame:
     )
 
 
-def author_collaboration(records: DataFrame) -> DataFrame:
-    """For each author natural key: distinct current articles and distinct co-author keys."""
+def author_collaboration(records: DataFrame, heavy_authors: int = 64) -> DataFrame:
+    """For each author natural key: distinct current articles and distinct co-author keys.
+
+    Co-authors are counted exactly without pairing every author of a large
+    article with every other. Articles with at most ``heavy_authors`` distinct
+    authors ("light") emit their author pairs, at most ``heavy_authors``
+    squared per article. Authors of larger ("heavy") articles are grouped by
+    their set of heavy articles: each distinct set is expanded once to the
+    distinct authors of its articles, which counts every co-author met through
+    a heavy article. A light pair then adds a co-author only if the two
+    authors share no heavy article, so nobody is counted twice.
+    """
     authors = unnest_authors(current_with(records, "authors"))
     links = authors.select("article_id", surrogate_id(*AUTHOR_KEY).alias("author_id"), *AUTHOR_KEY).dropDuplicates(
         ["article_id", "author_id"]
@@ -160,16 +170,42 @@ def author_collaboration(records: DataFrame) -> DataFrame:
     links = cut_lineage(links)
     keys = links.groupBy("author_id", *AUTHOR_KEY).agg(F.count(F.lit(1)).alias("articles"))
     slim = links.select("article_id", "author_id")
-    other = slim.select("article_id", F.col("author_id").alias("other_id"))
-    co = (
-        slim.join(other, "article_id")
-        .where(F.col("author_id") != F.col("other_id"))
-        .select("author_id", "other_id")
+    sizes = slim.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = slim.join(sizes, "article_id")
+    light = sized.where(F.col("n") <= heavy_authors).select("article_id", "author_id")
+    heavy = sized.where(F.col("n") > heavy_authors).select("article_id", "author_id")
+
+    # Each heavy-article author's sorted set of heavy articles, and for each
+    # distinct set the number of distinct authors across its articles.
+    sets = heavy.groupBy("author_id").agg(F.array_sort(F.collect_set("article_id")).alias("heavy_set"))
+    distinct_sets = sets.select("heavy_set").distinct().select("heavy_set", F.explode("heavy_set").alias("article_id"))
+    reach = (
+        distinct_sets.join(heavy, "article_id")
+        .select("heavy_set", "author_id")
         .distinct()
+        .groupBy("heavy_set")
+        .agg((F.count(F.lit(1)) - F.lit(1)).alias("via_heavy"))
+    )
+    via_heavy = sets.join(reach, "heavy_set").select("author_id", "via_heavy")
+
+    other = light.select("article_id", F.col("author_id").alias("other_id"))
+    pairs = light.join(other, "article_id").where(F.col("author_id") != F.col("other_id")).select("author_id", "other_id").distinct()
+    mine = sets.select("author_id", F.col("heavy_set").alias("set_a"))
+    theirs = sets.select(F.col("author_id").alias("other_id"), F.col("heavy_set").alias("set_b"))
+    shared = F.coalesce(F.arrays_overlap("set_a", "set_b"), F.lit(False))
+    via_light = (
+        pairs.join(mine, "author_id", "left")
+        .join(theirs, "other_id", "left")
+        .where(~shared)
         .groupBy("author_id")
-        .agg(F.count(F.lit(1)).alias("coauthors"))
+        .agg(F.count(F.lit(1)).alias("via_light"))
+    )
+    coauthors = F.coalesce("via_heavy", F.lit(0)) + F.coalesce("via_light", F.lit(0))
+    return (
+        keys.join(via_heavy, "author_id", "left")
+        .join(via_light, "author_id", "left")
+        .select(*AUTHOR_KEY, "articles", coauthors.cast("bigint").alias("coauthors"))
     )
-    return keys.join(co, "author_id", "left").select(*AUTHOR_KEY, "articles", F.coalesce("coauthors", F.lit(0)).alias("coauthors"))
 
 
 def approx_distinct_authors(records: DataFrame, lg_config_k: int = 14) -> DataFrame:

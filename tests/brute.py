@@ -164,6 +164,25 @@ class Citation:
                 out.append((pos, int(p.text)))
         return out
 
+    def comments(self):
+        """(RefType, PMID text) of every CommentsCorrections element, in order."""
+        return [
+            (c.get("RefType"), text(c.find("PMID")))
+            for c in self.mc.findall("CommentsCorrectionsList/CommentsCorrections")
+        ]
+
+    def heading_uis(self):
+        """Descriptor UIs of the subject headings, in order (None where absent)."""
+        out = []
+        for h in self.mc.findall("MeshHeadingList/MeshHeading"):
+            d = h.find("DescriptorName")
+            out.append(d.get("UI") if d is not None else None)
+        return out
+
+    def author_keys(self):
+        """Natural key (last, fore, collective, identifier) of every author, in order."""
+        return [(a[0], a[1], a[2], a[3]) for a in self.authors()]
+
     def journal_key(self):
         iso, issn, ttl = (text(self.journal.find(t)) for t in ("ISOAbbreviation", "ISSN", "Title"))
         if iso is not None and issn is not None:
