@@ -130,7 +130,7 @@ SELECT id, errors FROM (
     CASE WHEN pub_year IS NOT NULL AND (pub_year < 0 OR pub_year > 65535) THEN 'pub_year' END,
     CASE WHEN pub_day IS NOT NULL AND (pub_day < 0 OR pub_day > 255) THEN 'pub_day' END,
     CASE WHEN date_revised IS NOT NULL AND (date_revised < 10000000 OR date_revised > 99999999) THEN 'date_revised' END
-  ], x -> x IS NOT NULL) AS errors
+  ], lambda x: x IS NOT NULL) AS errors
   FROM article_store
 ) WHERE len(errors) > 0
 """
