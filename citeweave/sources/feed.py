@@ -45,6 +45,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# The citation's own PMID is the first child of MedlineCitation. The XML
+# parser turns whitespace-only text into NULL, so a PMID written as blanks is
+# read from the raw text to keep it as written.
+_BLANK_PMID = r"<MedlineCitation(?:\s[^>]*)?>\s*<PMID(?:\s[^>]*)?>([ \t\r\n]+)</PMID>"
+
+
 def element_kind(xml="record_xml"):
     """Name of the top-level element of a record."""
     c = F.col(xml) if isinstance(xml, str) else xml
@@ -81,8 +87,11 @@ def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = ()
         F.col("element") == DELETION,
         F.coalesce(F.size(F.from_xml(F.col("record_xml"), DELETION_SCHEMA, PARSE_OPTIONS)["PMID"]), F.lit(0)),
     ).otherwise(F.lit(0))
+    blank_pmid = F.when(is_article, F.nullif(F.regexp_extract("record_xml", _BLANK_PMID, 1), F.lit("")))
     keep = ["file_name", "record_no", "element", *carry] + (["record_xml"] if keep_raw else [])
-    out = records.select(*keep, notice.alias("deletion_pmids"), F.explode(F.array(parsed)).alias("x"))
+    out = records.select(
+        *keep, notice.alias("deletion_pmids"), blank_pmid.alias("blank_pmid"), F.explode(F.array(parsed)).alias("x")
+    )
     well_formed = F.when(is_article, F.col("x._corrupt_record").isNull())
     ok = F.coalesce(well_formed, F.lit(False))
     return out.select(
@@ -91,7 +100,7 @@ def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = ()
         well_formed.alias("well_formed"),
         F.when(ok, F.col("x.MedlineCitation")).alias("mc"),
         F.when(ok, F.col("x.PubmedData")).alias("pd"),
-        F.when(ok, F.col("x.MedlineCitation.PMID._VALUE")).alias("pmid_text"),
+        F.when(ok, F.coalesce(F.col("x.MedlineCitation.PMID._VALUE"), F.col("blank_pmid"))).alias("pmid_text"),
         F.when(ok, F.col("x.MedlineCitation.PMID._Version")).alias("version_text"),
     )
 
@@ -109,10 +118,12 @@ def invalid_reason():
 
     The first applicable reason wins: not well-formed XML, a PMID that is
     absent or not all ASCII digits (no trimming), no Article, no Journal.
+    Elements other than ``PubmedArticle`` are never quarantined.
     """
     pmid_ok = F.coalesce(is_digits(F.col("pmid_text")), F.lit(False)) & F.col("pmid_text").try_cast("bigint").isNotNull()
     return (
-        F.when(~F.col("well_formed"), F.lit("malformed"))
+        F.when(F.col("element") != F.lit(ARTICLE), F.lit(None).cast("string"))
+        .when(~F.col("well_formed"), F.lit("malformed"))
         .when(~pmid_ok, F.lit("bad_pmid"))
         .when(F.col("mc.Article").isNull(), F.lit("no_article"))
         .when(F.col("mc.Article.Journal").isNull(), F.lit("no_journal"))
