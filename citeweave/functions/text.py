@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from citeweave.sources.schema import VERBATIM_ELEMENTS
 
-_NAMES = "|".join(VERBATIM_ELEMENTS)
 
-# Wraps the content of each verbatim element in CDATA so the XML parser hands
-# back inner markup and entity escapes untouched. Self-closing tags are left
-# alone, and so is content that already starts a CDATA section (its inner text
-# is what the parser returns).
-_WRAP_PATTERN = rf"(?s)(<({_NAMES})(?:\s[^>]*)?(?<!/)>)(?!<!\[CDATA\[)(.*?)(</\2>)"
+
+def _wrap_pattern(names) -> str:
+    """Matches one verbatim element with its content, unless self-closing or already CDATA
+    (whose inner text is what the parser returns)."""
+    alternatives = "|".join(names)
+    return rf"(?s)(<({alternatives})(?:\s[^>]*)?(?<!/)>)(?!<!\[CDATA\[)(.*?)(</\2>)"
 
 # A markup tag: '<' directly followed by a name (or '/' and a name), optional
 # attributes, then '>'. Entity escapes such as '&lt;' are not tags.
 TAG_PATTERN = r"</?[A-Za-z_][-A-Za-z0-9_.:]*(?:\s[^<>]*)?/?>"
 
 
-def wrap_verbatim(xml) -> Column:
+def wrap_verbatim(xml, names=VERBATIM_ELEMENTS) -> Column:
+    """Wrap the content of each named element in CDATA so the XML parser hands
+    back inner markup and entity escapes untouched."""
     c = F.col(xml) if isinstance(xml, str) else xml
-    return F.regexp_replace(c, _WRAP_PATTERN, "$1<![CDATA[$3]]>$4")
+    if not names:
+        return c
+    return F.regexp_replace(c, _wrap_pattern(names), "$1<![CDATA[$3]]>$4")
 
 
 def assemble_sections(sections) -> Column:

@@ -265,7 +265,8 @@ def dedupe_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def journal_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Journals by natural key with the attributes of their first appearance."""
-    return entities.journal_dimension(valid_citations(parse_citations(_feed(spark, folder))))
+    need = [("MedlineCitation", "Article", "Journal"), ("MedlineCitation", "MedlineJournalInfo")]
+    return entities.journal_dimension(valid_citations(parse_citations(_feed(spark, folder), need=need)))
 
 
 def article_journal(spark: SparkSession, folder: str) -> DataFrame:
@@ -525,5 +526,5 @@ def scan_compressed(spark: SparkSession, path: str) -> DataFrame:
     """Citations read straight from a folder of plain, gzip or bzip2 feed files."""
     from citeweave.sources.files import read_feed_folder
 
-    parsed = parse_citations(read_feed_folder(spark, path))
+    parsed = parse_citations(read_feed_folder(spark, path), need=())
     return parsed.select("file_name", "record_no", "pmid_text")

@@ -17,6 +17,7 @@ from citeweave.functions.text import assemble_sections, strip_markup
 from citeweave.operators.versions import choose_current
 from citeweave.operators.ordering import rank_in_order
 from citeweave.session import cut_lineage
+from citeweave.sources.schema import referenced_paths
 from citeweave.sources.feed import (
     ARTICLE,
     BOOK_ARTICLE,
@@ -32,13 +33,18 @@ from citeweave.sources.feed import (
 KEY = ["file_name", "record_no"]
 
 
-def _well_formed(records: DataFrame) -> DataFrame:
-    return parse_citations(records).where(F.col("well_formed"))
+def _well_formed(records: DataFrame, *reads) -> DataFrame:
+    """Well-formed citations, parsed with just the parts the ``reads`` expressions use."""
+    return parse_citations(records, need=referenced_paths(reads)).where(F.col("well_formed"))
 
 
 def current_articles(records: DataFrame, payload: dict | None = None) -> DataFrame:
-    """Current version of every article (see :func:`choose_current`) with the named payload."""
-    return choose_current(valid_citations(parse_citations(records)), payload)
+    """Current version of every article (see :func:`choose_current`) with the named payload.
+
+    Only the parts of each citation that the payload reads are parsed.
+    """
+    need = referenced_paths((payload or {}).values())
+    return choose_current(valid_citations(parse_citations(records, need=need)), payload)
 
 
 # ---------------------------------------------------------------- scanning
@@ -46,7 +52,7 @@ def current_articles(records: DataFrame, payload: dict | None = None) -> DataFra
 
 def scan_articles(records: DataFrame) -> DataFrame:
     """One typed row per PubmedArticle element, keeping its feed position."""
-    p = parse_citations(records)
+    p = parse_citations(records, need=[("MedlineCitation", "Article", "AuthorList", "Author")])
     return p.select(
         *KEY,
         "pmid_text",
@@ -94,7 +100,7 @@ def union_inputs(records: DataFrame, files: DataFrame) -> DataFrame:
     ``arrival`` is the global 1-based rank in feed order (file name, then
     position), computed block-wise so no task sorts the whole feed.
     """
-    parsed = parse_citations(records).select(*KEY, "pmid_text")
+    parsed = parse_citations(records, need=()).select(*KEY, "pmid_text")
     ranked = rank_in_order(parsed, [], ["file_name"], "record_no", out="arrival")
     feed_of = files.groupBy("file_name").agg(F.min("feed").alias("feed"))
     return ranked.join(feed_of, "file_name", "left").select(*KEY, "feed", "arrival", "pmid_text")
@@ -104,7 +110,7 @@ def first_n_per_file(records: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` PubmedArticle elements of each file, counted before validation."""
     arts = with_kind(records).where(F.col("element") == ARTICLE)
     numbered = rank_in_order(arts, ["file_name"], [], "record_no", out="seq").where(F.col("seq") <= n)
-    parsed = parse_citations(numbered, carry=("seq",))
+    parsed = parse_citations(numbered, carry=("seq",), need=())
     return parsed.select(*KEY, F.col("seq").cast("int").alias("seq"), "pmid_text")
 
 
@@ -115,7 +121,7 @@ def filter_has_article(records: DataFrame) -> DataFrame:
 
 def quarantine_invalid(records: DataFrame) -> DataFrame:
     """Citations that cannot be loaded, with the first reason and the raw XML."""
-    p = parse_citations(records, keep_raw=True)
+    p = parse_citations(records, keep_raw=True, need=())
     return p.select(*KEY, invalid_reason().alias("reason"), F.col("record_xml").alias("raw")).where(
         F.col("reason").isNotNull()
     )
@@ -127,7 +133,7 @@ def load_statistics(records: DataFrame, with_total: bool = True) -> DataFrame:
     One pass: each element is parsed once and contributes its counts; a
     rollup adds the total row (``file_name`` NULL).
     """
-    e = parse_elements(records)
+    e = parse_elements(records, need=())
     contrib = e.select(
         "file_name",
         (F.col("element") == ARTICLE).cast("long").alias("articles"),
@@ -147,7 +153,7 @@ def load_statistics(records: DataFrame, with_total: bool = True) -> DataFrame:
 
 def parse_identifiers(records: DataFrame) -> DataFrame:
     """PMID, version, year and day parsed as range-checked unsigned decimals, with a count of failures."""
-    p = _well_formed(records)
+    p = _well_formed(records, F.col("mc.Article.Journal.JournalIssue.PubDate"))
     fields = {
         "pmid": (F.col("pmid_text"), 2**32, "bigint"),
         "version": (F.col("version_text"), 2**8, "int"),
@@ -164,8 +170,8 @@ def parse_identifiers(records: DataFrame) -> DataFrame:
 
 def publication_date(records: DataFrame) -> DataFrame:
     """Publication year, month and day of each well-formed citation with a Journal."""
-    p = _well_formed(records).where(F.col("mc.Article.Journal").isNotNull())
     d = F.col("mc.Article.Journal.JournalIssue.PubDate")
+    p = _well_formed(records, d).where(F.col("mc.Article.Journal").isNotNull())
     return p.select(
         *KEY,
         publication_year(d["Year"], d["MedlineDate"]).alias("pub_year"),
@@ -183,13 +189,15 @@ def medline_years(records: DataFrame) -> DataFrame:
 
 
 def retracted_flag(records: DataFrame) -> DataFrame:
-    p = _well_formed(records).where(F.col("mc.Article").isNotNull())
-    return p.select(*KEY, is_retracted("mc.Article.PublicationTypeList.PublicationType").alias("retracted"))
+    retracted = is_retracted("mc.Article.PublicationTypeList.PublicationType")
+    p = _well_formed(records, retracted).where(F.col("mc.Article").isNotNull())
+    return p.select(*KEY, retracted.alias("retracted"))
 
 
 def assemble_abstracts(records: DataFrame) -> DataFrame:
-    p = _well_formed(records).where(F.col("mc.Article").isNotNull())
-    return p.select(*KEY, assemble_sections("mc.Article.Abstract.AbstractText").alias("full_abstract"))
+    full = assemble_sections("mc.Article.Abstract.AbstractText")
+    p = _well_formed(records, full).where(F.col("mc.Article").isNotNull())
+    return p.select(*KEY, full.alias("full_abstract"))
 
 
 def strip_abstract_markup(records: DataFrame) -> DataFrame:
@@ -197,8 +205,8 @@ def strip_abstract_markup(records: DataFrame) -> DataFrame:
 
 
 def revision_dates(records: DataFrame) -> DataFrame:
-    p = _well_formed(records)
     n = revision_date_number("mc.DateRevised", "mc.DateCompleted", "mc.DateCreated")
+    p = _well_formed(records, n)
     return p.select(*KEY, n.alias("date_revised")).select(*KEY, "date_revised", revision_date("date_revised").alias("revised_on"))
 
 
@@ -216,13 +224,22 @@ def article_row_columns() -> list:
 
 def project_articles(records: DataFrame) -> DataFrame:
     """One flat article row per valid record, before any version choice."""
-    v = valid_citations(parse_citations(records))
-    return v.select(*KEY, "id", "version", *article_row_columns())
+    cols = article_row_columns()
+    v = valid_citations(parse_citations(records, need=referenced_paths(cols)))
+    return v.select(*KEY, "id", "version", *cols)
 
 
 def bibliographic_fields(records: DataFrame) -> DataFrame:
-    p = _well_formed(records).where(F.col("mc.Article").isNotNull())
     a = F.col("mc.Article")
+    p = _well_formed(
+        records,
+        a["Journal"]["JournalIssue"],
+        a["Pagination"],
+        a["Language"],
+        a["Abstract"]["CopyrightInformation"],
+        F.col("mc.CoiStatement"),
+        F.col("mc.MedlineJournalInfo"),
+    ).where(F.col("mc.Article").isNotNull())
     return p.select(
         *KEY,
         a["Journal"]["JournalIssue"]["Volume"].alias("volume"),
@@ -243,7 +260,7 @@ def major_topic_flags(records: DataFrame) -> DataFrame:
 
     Counted per record from its arrays and summed, so each record is parsed once.
     """
-    p = _well_formed(records)
+    p = _well_formed(records, F.col("mc.MeshHeadingList"), F.col("mc.KeywordList"))
     heads = F.coalesce(F.col("mc.MeshHeadingList.MeshHeading"), F.array())
     descriptor_flags = F.transform(heads, lambda h: h["DescriptorName"]["_MajorTopicYN"])
     qualifier_flags = F.flatten(
@@ -289,7 +306,7 @@ def composite_keys(records: DataFrame, materialize: bool = False) -> tuple[DataF
     ``materialize`` the journal triples are checkpointed once, so computing
     both results parses the feed a single time.
     """
-    p = _well_formed(records).where(F.col("mc.Article.Journal").isNotNull())
+    p = _well_formed(records, F.col("mc.Article.Journal")).where(F.col("mc.Article.Journal").isNotNull())
     j = p.select(
         F.col("mc.Article.Journal.ISOAbbreviation").alias("iso_abbreviation"),
         F.col("mc.Article.Journal.ISSN").alias("issn"),

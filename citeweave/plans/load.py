@@ -190,7 +190,7 @@ def load_result(articles: DataFrame) -> DataFrame:
 
 def dry_run(records: DataFrame) -> DataFrame:
     """What a batch load would store, per file, without writing article rows."""
-    e = parse_elements(records)
+    e = parse_elements(records, need=())
     slim = e.select(
         "file_name",
         "record_no",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.numbers import is_digits, unsigned
 from citeweave.functions.text import wrap_verbatim
 from citeweave.session import table_path
-from citeweave.sources.schema import CITATION_SCHEMA, DELETION_SCHEMA, PARSE_OPTIONS
+from citeweave.sources.schema import DELETION_SCHEMA, PARSE_OPTIONS, VERBATIM_PATHS, has_path, pruned_schema
 
 ARTICLE = "PubmedArticle"
 BOOK_ARTICLE = "PubmedBookArticle"
@@ -66,9 +66,14 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return with_kind(read_table(spark, folder, "feed_records"))
 
 
-def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = ()) -> DataFrame:
+def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = (), need=None) -> DataFrame:
     """Every feed element with its citation parsed when it is a ``PubmedArticle``.
 
+    ``need`` lists the element paths the caller reads (see
+    :func:`citeweave.sources.schema.referenced_paths`); the parse then uses a
+    schema cut down to those, and wraps only the verbatim elements it keeps.
+    ``None`` parses everything.
+
     Columns: ``file_name``, ``record_no``, ``element``, ``well_formed``, ``mc``
     (the MedlineCitation struct, NULL when malformed), ``pd`` (PubmedData),
     ``pmid_text``, ``version_text``, ``deletion_pmids`` (PMID entries of a
@@ -82,7 +87,9 @@ def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = ()
     is_article = F.col("element") == ARTICLE
     # The parse sits inside a generator so the optimizer never copies the
     # from_xml call into pushed-down filters: each record is parsed once.
-    parsed = F.when(is_article, F.from_xml(wrap_verbatim("record_xml"), CITATION_SCHEMA, PARSE_OPTIONS))
+    schema = pruned_schema(need)
+    verbatim = [name for name, path in VERBATIM_PATHS.items() if has_path(schema, path)]
+    parsed = F.when(is_article, F.from_xml(wrap_verbatim("record_xml", verbatim), schema, PARSE_OPTIONS))
     notice = F.when(
         F.col("element") == DELETION,
         F.coalesce(F.size(F.from_xml(F.col("record_xml"), DELETION_SCHEMA, PARSE_OPTIONS)["PMID"]), F.lit(0)),
@@ -99,18 +106,18 @@ def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = ()
         "deletion_pmids",
         well_formed.alias("well_formed"),
         F.when(ok, F.col("x.MedlineCitation")).alias("mc"),
-        F.when(ok, F.col("x.PubmedData")).alias("pd"),
+        (F.when(ok, F.col("x.PubmedData")) if "PubmedData" in schema.fieldNames() else F.lit(None)).alias("pd"),
         F.when(ok, F.coalesce(F.col("x.MedlineCitation.PMID._VALUE"), F.col("blank_pmid"))).alias("pmid_text"),
         F.when(ok, F.col("x.MedlineCitation.PMID._Version")).alias("version_text"),
     )
 
 
-def parse_citations(records: DataFrame, keep_raw: bool = False, carry: tuple = ()) -> DataFrame:
+def parse_citations(records: DataFrame, keep_raw: bool = False, carry: tuple = (), need=None) -> DataFrame:
     """One row per ``PubmedArticle`` element, parsed (see :func:`parse_elements`)."""
     if "element" not in records.columns:
         records = with_kind(records)
     articles = records.where(F.col("element") == ARTICLE)
-    return parse_elements(articles, keep_raw, carry).drop("deletion_pmids")
+    return parse_elements(articles, keep_raw, carry, need).drop("deletion_pmids")
 
 
 def invalid_reason():
