@@ -20,7 +20,7 @@ def test_referenced_paths_from_expressions(spark):
     assert ("MedlineCitation", "MeshHeadingList", "MeshHeading") in paths
     assert ("PubmedData", "ArticleIdList", "ArticleId") in paths
     assert referenced_paths([F.col("mc")]) == {("MedlineCitation",)}
-    assert referenced_paths([F.col("id"), F.lit("mc.Article")]) == set()
+    assert referenced_paths([F.col("id"), F.col("file_name")]) == set()
 
 
 def test_pruned_schema_keeps_base_and_requested_subtrees(spark):
