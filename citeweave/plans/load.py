@@ -75,10 +75,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned_articles(articles: DataFrame, path: str) -> DataFrame:
-    """Write articles partitioned by id range, range-partitioned on id so files are balanced."""
+    """Write articles partitioned by id range, range-partitioned on id so files are balanced.
+
+    The range shuffle takes its partition count from ``spark.sql.shuffle.partitions``
+    (coalesced by adaptive execution), so file sizes follow the data, not the
+    cluster size; each task writes a contiguous run of ids, sorted.
+    """
     shuffled = articles.withColumn("id_range", (F.col("id") / F.lit(ID_RANGE)).cast("bigint"))
-    n = max(1, articles.sparkSession.sparkContext.defaultParallelism)
-    shuffled = shuffled.repartitionByRange(n, "id").sortWithinPartitions("id")
+    shuffled = shuffled.repartitionByRange("id").sortWithinPartitions("id")
     return _write(shuffled, path, partition_by="id_range")
 
 
