@@ -304,6 +304,16 @@ def citation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.citation_counts(_feed(spark, folder))
 
 
+def cites_retracted(spark: SparkSession, folder: str) -> DataFrame:
+    """Current articles citing a retracted current article."""
+    return analytics.cites_retracted(_feed(spark, folder))
+
+
+def keyword_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct current articles per keyword name and publication year."""
+    return analytics.keyword_trends(_feed(spark, folder))
+
+
 def mesh_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptor pairs that head the same current articles, with lift."""
     return analytics.mesh_cooccurrence(_feed(spark, folder))

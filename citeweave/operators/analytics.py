@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.flags import is_retracted
 from citeweave.functions.dates import publication_year
 from citeweave.functions.keys import surrogate_id
-from citeweave.operators.children import current_with, unnest_authors, unnest_keywords, unnest_mesh_descriptors
+from citeweave.operators.children import citation_edges, current_with, unnest_authors, unnest_keywords, unnest_mesh_descriptors
 from citeweave.operators.entities import AUTHOR_KEY, journal_columns
 from citeweave.session import cut_lineage
 
@@ -106,6 +106,44 @@ def citation_counts(records: DataFrame) -> DataFrame:
     return cur.select("id", n.cast("bigint").alias("cites"))
 
 
+def cites_retracted(records: DataFrame) -> DataFrame:
+    """Current articles that cite a retracted current article.
+
+    One row per distinct (article_id, retracted_pmid), self-citations left out,
+    with the citing article's own retraction flag, so reviews can find work
+    that leans on withdrawn results. Both sides come from one pass over the
+    current articles; the retracted ids are joined as a table (adaptive
+    execution broadcasts them only when they are measured to be small).
+    """
+    cur = current_with(records, "comments", extra={"retracted": _retracted()})
+    cur = cut_lineage(cur)
+    edges = citation_edges(cur).select("article_id", "cited_pmid").where(F.col("article_id") != F.col("cited_pmid")).distinct()
+    retracted = cur.where(F.col("retracted")).select(F.col("id").alias("cited_pmid"))
+    citing = cur.select(F.col("id").alias("article_id"), F.col("retracted").alias("citing_retracted"))
+    return (
+        edges.join(retracted, "cited_pmid")
+        .join(citing, "article_id")
+        .select("article_id", F.col("cited_pmid").alias("retracted_pmid"), "citing_retracted")
+    )
+
+
+def keyword_trends(records: DataFrame) -> DataFrame:
+    """Distinct current articles per keyword name and publication year.
+
+    Names are compared exactly; articles without a publication year form a
+    group of their own (``pub_year`` NULL). Counted with partial aggregation,
+    so a keyword used everywhere never sits in one task.
+    """
+    cur = current_with(records, "keywords", extra={"pub_year": _pub_year()})
+    kw = unnest_keywords(cur, carry=("pub_year",))
+    return (
+        kw.select("name", "pub_year", "article_id")
+        .distinct()
+        .groupBy("name", "pub_year")
+        .agg(F.count(F.lit(1)).alias("articles"))
+    )
+
+
 def mesh_cooccurrence(records: DataFrame, min_articles: int = 5) -> DataFrame:
     """Descriptor UI pairs heading at least ``min_articles`` current articles together, with lift.
 

@@ -214,3 +214,19 @@ def test_approx_distinct_authors(spark, case):
             assert est == exact
         else:
             assert abs(est - exact) <= 0.05 * exact
+
+
+def test_cites_retracted(spark, case):
+    folder, cur = case
+    want = {(k, p): (cur[k][0].retracted(),) for k, p in _cited(cur) if p in cur and cur[p][0].retracted()}
+    assert as_dict(jobs.cites_retracted(spark, folder), ("article_id", "retracted_pmid"), "citing_retracted") == want
+
+
+def test_keyword_trends(spark, case):
+    folder, cur = case
+    per = defaultdict(set)
+    for k, (c, _) in cur.items():
+        for _, _, name in c.keywords():
+            per[(name, c.pub_year())].add(k)
+    want = {key: (len(ids),) for key, ids in per.items()}
+    assert as_dict(jobs.keyword_trends(spark, folder), ("name", "pub_year"), "articles") == want
