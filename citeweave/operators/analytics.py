@@ -193,13 +193,19 @@ def author_collaboration(records: DataFrame, heavy_authors: int = 64) -> DataFra
     """For each author natural key: distinct current articles and distinct co-author keys.
 
     Co-authors are counted exactly without pairing every author of a large
-    article with every other. Articles with at most ``heavy_authors`` distinct
-    authors ("light") emit their author pairs, at most ``heavy_authors``
-    squared per article. Authors of larger ("heavy") articles are grouped by
-    their set of heavy articles: each distinct set is expanded once to the
-    distinct authors of its articles, which counts every co-author met through
-    a heavy article. A light pair then adds a co-author only if the two
-    authors share no heavy article, so nobody is counted twice.
+    article with every other, and without gathering any author's articles
+    into one row:
+
+    - Articles with at most ``heavy_authors`` distinct authors ("light") emit
+      their author pairs, at most ``heavy_authors`` squared per article.
+    - Authors of larger ("heavy") articles are grouped by the set of heavy
+      articles they belong to, identified by an order-free signature (the
+      count and two XOR-folded 64-bit hashes of the article ids, all partial
+      aggregates). Each distinct set is expanded once to the distinct
+      authors of its articles; that count covers every co-author met through
+      a heavy article.
+    - A light pair adds a co-author only when the other author is not already
+      in that expansion (an anti join on signature and author).
     """
     authors = unnest_authors(current_with(records, "authors"))
     links = authors.select("article_id", surrogate_id(*AUTHOR_KEY).alias("author_id"), *AUTHOR_KEY).dropDuplicates(
@@ -213,31 +219,30 @@ def author_collaboration(records: DataFrame, heavy_authors: int = 64) -> DataFra
     light = sized.where(F.col("n") <= heavy_authors).select("article_id", "author_id")
     heavy = sized.where(F.col("n") > heavy_authors).select("article_id", "author_id")
 
-    # Each heavy-article author's sorted set of heavy articles, and for each
-    # distinct set the number of distinct authors across its articles.
-    sets = heavy.groupBy("author_id").agg(F.array_sort(F.collect_set("article_id")).alias("heavy_set"))
-    distinct_sets = sets.select("heavy_set").distinct().select("heavy_set", F.explode("heavy_set").alias("article_id"))
-    reach = (
-        distinct_sets.join(heavy, "article_id")
-        .select("heavy_set", "author_id")
-        .distinct()
-        .groupBy("heavy_set")
+    signatures = heavy.groupBy("author_id").agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.bit_xor(F.xxhash64("article_id")).alias("h1"),
+            F.bit_xor(F.xxhash64(F.lit("set"), "article_id")).alias("h2"),
+        ).alias("sig")
+    )
+    set_articles = heavy.join(signatures, "author_id").select("sig", "article_id").distinct()
+    reach = set_articles.join(heavy, "article_id").select("sig", F.col("author_id").alias("other_id")).distinct()
+    reach = cut_lineage(reach)
+    via_heavy = (
+        reach.groupBy("sig")
         .agg((F.count(F.lit(1)) - F.lit(1)).alias("via_heavy"))
+        .join(signatures, "sig")
+        .select("author_id", "via_heavy")
     )
-    via_heavy = sets.join(reach, "heavy_set").select("author_id", "via_heavy")
 
     other = light.select("article_id", F.col("author_id").alias("other_id"))
     pairs = light.join(other, "article_id").where(F.col("author_id") != F.col("other_id")).select("author_id", "other_id").distinct()
-    mine = sets.select("author_id", F.col("heavy_set").alias("set_a"))
-    theirs = sets.select(F.col("author_id").alias("other_id"), F.col("heavy_set").alias("set_b"))
-    shared = F.coalesce(F.arrays_overlap("set_a", "set_b"), F.lit(False))
-    via_light = (
-        pairs.join(mine, "author_id", "left")
-        .join(theirs, "other_id", "left")
-        .where(~shared)
-        .groupBy("author_id")
-        .agg(F.count(F.lit(1)).alias("via_light"))
+    with_sig = pairs.join(signatures, "author_id", "left")
+    uncovered = with_sig.where(F.col("sig").isNull()).unionByName(
+        with_sig.where(F.col("sig").isNotNull()).join(reach, ["sig", "other_id"], "left_anti")
     )
+    via_light = uncovered.groupBy("author_id").agg(F.count(F.lit(1)).alias("via_light"))
     coauthors = F.coalesce("via_heavy", F.lit(0)) + F.coalesce("via_light", F.lit(0))
     return (
         keys.join(via_heavy, "author_id", "left")
