@@ -144,7 +144,38 @@ def keyword_trends(records: DataFrame) -> DataFrame:
     )
 
 
-def mesh_cooccurrence(records: DataFrame, min_articles: int = 5) -> DataFrame:
+def _sorted_pairs(sets: DataFrame, key: str, values: str, block: int) -> DataFrame:
+    """All ``(ui_a, ui_b)`` with ``ui_a < ui_b`` from each row's sorted, distinct ``values``.
+
+    Lists of at most ``block`` values yield their pairs where they lie.
+    Longer lists are cut into blocks of ``block`` values; each pair of blocks
+    becomes a row of its own, spread over tasks by key and block pair, so no
+    task expands a long list alone and no row yields more than ``block``
+    squared pairs.
+    """
+    is_long = F.size(values) > block
+    short = sets.where(~is_long).select(F.lit(True).alias("same"), F.col(values).alias("left"), F.col(values).alias("right"))
+    n_blocks = F.ceil(F.size(values) / F.lit(block)).cast("int")
+    spans = (
+        sets.where(is_long)
+        .select(key, values, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("bi"))
+        .select(key, values, "bi", F.explode(F.sequence(F.col("bi"), n_blocks - 1)).alias("bj"))
+        .repartition(key, "bi", "bj")
+        .select(
+            (F.col("bi") == F.col("bj")).alias("same"),
+            F.slice(values, F.col("bi") * block + 1, block).alias("left"),
+            F.slice(values, F.col("bj") * block + 1, block).alias("right"),
+        )
+    )
+    within = F.flatten(
+        F.transform("left", lambda a, i: F.transform(F.slice("left", i + 2, block), lambda b: F.struct(a.alias("ui_a"), b.alias("ui_b"))))
+    )
+    across = F.flatten(F.transform("left", lambda a: F.transform("right", lambda b: F.struct(a.alias("ui_a"), b.alias("ui_b")))))
+    rows = short.unionByName(spans)
+    return rows.select(F.explode(F.when(F.col("same"), within).otherwise(across)).alias("p")).select("p.*")
+
+
+def mesh_cooccurrence(records: DataFrame, min_articles: int = 5, block: int = 64) -> DataFrame:
     """Descriptor UI pairs heading at least ``min_articles`` current articles together, with lift.
 
     Per article the distinct UIs form a set; only UIs that head at least
@@ -164,16 +195,7 @@ def mesh_cooccurrence(records: DataFrame, min_articles: int = 5) -> DataFrame:
     frequent = per_ui.where(F.col("n") >= min_articles)
     memberships = heads.select("id", F.explode("uis").alias("ui")).join(frequent.select("ui"), "ui")
     kept = memberships.groupBy("id").agg(F.array_sort(F.collect_list("ui")).alias("uis"))
-    pairs = kept.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("uis"),
-                    lambda a, i: F.transform(F.slice(F.col("uis"), i + 2, F.size("uis")), lambda b: F.struct(a.alias("ui_a"), b.alias("ui_b"))),
-                )
-            )
-        ).alias("p")
-    ).select("p.*")
+    pairs = _sorted_pairs(kept, "id", "uis", block)
     counted = pairs.groupBy("ui_a", "ui_b").agg(F.count(F.lit(1)).alias("articles")).where(F.col("articles") >= min_articles)
     a = frequent.select(F.col("ui").alias("ui_a"), F.col("n").alias("n_a"))
     b = frequent.select(F.col("ui").alias("ui_b"), F.col("n").alias("n_b"))

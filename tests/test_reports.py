@@ -230,3 +230,12 @@ def test_keyword_trends(spark, case):
             per[(name, c.pub_year())].add(k)
     want = {key: (len(ids),) for key, ids in per.items()}
     assert as_dict(jobs.keyword_trends(spark, folder), ("name", "pub_year"), "articles") == want
+
+
+@pytest.mark.parametrize("block", [2, 3])
+def test_mesh_cooccurrence_small_blocks(spark, case, block):
+    """Splitting heading lists into small blocks gives the same pairs and counts."""
+    folder, _ = case
+    feed = read_feed(spark, folder)
+    want = as_dict(analytics.mesh_cooccurrence(feed), ("ui_a", "ui_b"), "articles", "lift")
+    assert as_dict(analytics.mesh_cooccurrence(feed, block=block), ("ui_a", "ui_b"), "articles", "lift") == want
