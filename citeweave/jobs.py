@@ -485,12 +485,15 @@ def load_updates(spark: SparkSession, folder: str) -> DataFrame:
     derived from the winning update records only. Deleted ids that were not
     stored are listed in ``missing_deleted_ids``.
     """
-    feed = _feed(spark, folder)
-    rows, missing = updates.load_updates(_store(spark, folder), feed)
     out = new_output_dir(spark, "load_updates")
+    store = _store(spark, folder)
+    chosen, marks = updates.update_batch(_feed(spark, folder), {"mc": F.col("mc"), "pd": F.col("pd")})
+    chosen = load.write_table(chosen, f"{out}/batch")
+    marks = load.write_table(marks, f"{out}/deletion_marks")
+    rows, missing = updates.merge_updates(store, chosen.withColumn("title", F.col("mc.Article.ArticleTitle")), marks)
     load.write_table(missing, f"{out}/missing_deleted_ids")
     table = load.write_table(rows, f"{out}/article_store")
-    removed, winners = updates.child_changes(_store(spark, folder), feed, table)
+    removed, winners = updates.child_changes(store, chosen, table)
     load.write_table(removed, f"{out}/child_removed")
     winners = load.write_table(winners, f"{out}/child_winners")
     for name, df in load.child_tables(winners).items():
