@@ -340,3 +340,50 @@ SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_id, count(*) AS
   min(record_no) AS first_record, max(record_no) AS last_record
 FROM arts GROUP BY file_name
 """
+
+# The year rules of medline_years, stated in SQL over the raw element text. The fifth byte is
+# '-' when some prefix of one to four characters takes exactly four bytes and '-' follows it.
+MEDLINE_YEARS_SQL = """
+WITH dates AS (
+  SELECT DISTINCT unnest(regexp_extract_all(record_xml, '<MedlineDate>([^<]*)</MedlineDate>', 1)) AS medline_date
+  FROM feed_records
+), picked AS (
+  SELECT medline_date,
+    CASE
+      WHEN starts_with(medline_date, 'Summer') OR starts_with(medline_date, 'Winter')
+        OR starts_with(medline_date, 'Spring') OR starts_with(medline_date, 'Fall')
+        THEN split_part(medline_date, ' ', 2)
+      WHEN strlen(medline_date) = 5 THEN medline_date
+      WHEN (strlen(left(medline_date, 1)) = 4 AND substring(medline_date, 2, 1) = '-')
+        OR (strlen(left(medline_date, 2)) = 4 AND substring(medline_date, 3, 1) = '-')
+        OR (strlen(left(medline_date, 3)) = 4 AND substring(medline_date, 4, 1) = '-')
+        OR (strlen(left(medline_date, 4)) = 4 AND substring(medline_date, 5, 1) = '-') THEN
+        CASE WHEN strlen(split_part(medline_date, '-', 2)) = 4 THEN split_part(medline_date, '-', 2)
+             ELSE split_part(medline_date, '-', 1) END
+      WHEN strlen(split_part(medline_date, ' ', 1)) >= 4 THEN left(split_part(medline_date, ' ', 1), 4)
+    END AS piece
+  FROM dates
+)
+SELECT medline_date,
+  CASE WHEN regexp_full_match(piece, '[0-9]+') THEN TRY_CAST(piece AS INTEGER) END AS year
+FROM picked
+"""
+
+# PMIDs listed in deletion notices, read with a pattern over the notice text.
+SCAN_DELETIONS_SQL = """
+WITH notices AS (
+  SELECT file_name, record_no,
+    regexp_extract_all(record_xml, '<PMID(\\s[^>]*)?>([^<]*)</PMID>', 1) AS attrs,
+    regexp_extract_all(record_xml, '<PMID(\\s[^>]*)?>([^<]*)</PMID>', 2) AS texts
+  FROM feed_records
+  WHERE regexp_extract(record_xml, '^\\s*<([A-Za-z_][-A-Za-z0-9_.]*)', 1) = 'DeleteCitation'
+), listed AS (
+  SELECT file_name, record_no, CAST(i - 1 AS INTEGER) AS pos, texts[i] AS pmid_text,
+    nullif(regexp_extract(attrs[i], 'Version="([^"]*)"', 1), '') AS version_text
+  FROM notices, range(1, len(texts) + 1) AS r(i)
+)
+SELECT file_name, record_no, pos,
+  CASE WHEN regexp_full_match(pmid_text, '[0-9]+') THEN TRY_CAST(pmid_text AS BIGINT) END AS pmid,
+  CASE WHEN regexp_full_match(version_text, '[0-9]+') THEN TRY_CAST(version_text AS INTEGER) END AS version
+FROM listed
+"""

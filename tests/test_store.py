@@ -21,6 +21,8 @@ CASES = [
     ("hot_requests", jobs.hot_requests, analytics.HOT_REQUESTS_SQL),
     ("load_vocabulary", jobs.load_vocabulary, analytics.LOAD_VOCABULARY_SQL),
     ("source_lineage", jobs.source_lineage, citations.SOURCE_LINEAGE_SQL),
+    ("medline_years", jobs.medline_years, citations.MEDLINE_YEARS_SQL),
+    ("scan_deletions", jobs.scan_deletions, citations.SCAN_DELETIONS_SQL),
 ]
 
 
