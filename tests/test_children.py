@@ -232,3 +232,46 @@ def test_title_abstract(spark, case):
     folder, _, cur = case
     want = want_bag((k, c.title(), c.abstract(), c.file_name) for k, (c, _) in cur.items())
     assert bag(jobs.title_abstract(spark, folder), "id", "title", "abstract", "source_file") == want
+
+
+def test_normalize_many_to_many(spark, case):
+    folder, _, cur = case
+    pos = {}
+    arts = defaultdict(set)
+    for k, (c, _) in cur.items():
+        for i, key in enumerate(c.author_keys()):
+            pos.setdefault((k, *key), i)
+            arts[key].add(k)
+    want = {link: (p, len(arts[link[1:]])) for link, p in pos.items()}
+    got = {
+        (r.article_id, r.last_name, r.first_name, r.collective_name, r.identifier): (r.pos, r.articles)
+        for r in jobs.normalize_many_to_many(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_write_articles_columns(spark, case):
+    folder, _, cur = case
+    want = {}
+    for k, (c, _) in cur.items():
+        a, j = c.article, c.journal
+        info = c.mc.find("MedlineJournalInfo")
+        langs = a.findall("Language")
+        lists = c.mc.findall("KeywordList")
+        gi = lambda t: text(info.find(t)) if info is not None else None
+        want[k] = (
+            text(j.find("JournalIssue/Volume")),
+            text(j.find("JournalIssue/Issue")),
+            text(a.find("Pagination/MedlinePgn")),
+            text(langs[0]) if langs else None,
+            text(c.mc.find("CoiStatement")),
+            text(a.find("Abstract/CopyrightInformation")),
+            lists[0].get("Owner") if lists else None,
+            gi("Country"),
+            gi("MedlineTA"),
+            gi("NlmUniqueID"),
+        )
+    cols = ("volume", "issue", "pagination", "language", "coi_statement", "abstract_copyright_information", "keywords_owner",
+            "journal_country", "journal_medline_ta", "journal_nlm_id")
+    got = {r.id: tuple(r[c] for c in cols) for r in jobs.write_articles(spark, folder).collect()}
+    assert got == want
