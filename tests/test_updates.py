@@ -127,3 +127,17 @@ def test_evolve_tables_keeps_rows(spark, case):
     df = jobs.evolve_tables(spark, folder)
     assert {"journal_country", "journal_medline_ta", "journal_nlm_id"} <= set(df.columns)
     assert sorted((r.id, r.version, r.source_file) for r in df.collect()) == sorted((r["id"], r["version"], r["source_file"]) for r in store)
+
+
+def test_export_in_waves(spark, case, tmp_path):
+    """Small commit sizes split a table into several waves; every row arrives once."""
+    from citeweave.plans.export import export_tables
+
+    folder, _, _, store = case
+    df = read_table(spark, folder, "article_store").select("id", "version", "title")
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    out = export_tables({"stored": df}, url, props, batch_size=50, commit_rows=40, connections=2)
+    assert out.collect()[0]["rows"] == len(store)
+    back = spark.read.jdbc(url, "STORED", properties=props)
+    assert sorted((r[0], r[1]) for r in back.select(*back.columns[:2]).collect()) == sorted((r["id"], r["version"]) for r in store)
