@@ -470,8 +470,7 @@ def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
     out = new_output_dir(spark, "apply_deletions")
     current, unmatched = updates.apply_deletions(_feed(spark, folder), {"mc": F.col("mc"), "pd": F.col("pd")})
     current = load.write_table(current, f"{out}/current")
-    for name, df in load.child_tables(current).items():
-        load.write_table(df, f"{out}/{name}")
+    load.write_tables(load.child_tables(current), out)
     load.write_table(unmatched, f"{out}/unmatched_deletions")
     return current.select("id", "version", "file_name")
 
@@ -496,8 +495,7 @@ def load_updates(spark: SparkSession, folder: str) -> DataFrame:
     removed, winners = updates.child_changes(store, chosen, table)
     load.write_table(removed, f"{out}/child_removed")
     winners = load.write_table(winners, f"{out}/child_winners")
-    for name, df in load.child_tables(winners).items():
-        load.write_table(df, f"{out}/children/{name}")
+    load.write_tables(load.child_tables(winners), f"{out}/children")
     return table
 
 

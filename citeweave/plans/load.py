@@ -10,6 +10,8 @@ and a retried load simply writes a new folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return _write(df, path)
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str, concurrent: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables as ``out_dir/<name>``, several Spark jobs at a time.
+
+    Child and bridge tables of one load share no work after their common
+    input is materialized, so their jobs are submitted together and the
+    cluster stays busy while small tables finish. Returns them read back.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        futures = {name: pool.submit(_write, df, f"{out_dir}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_partitioned_articles(articles: DataFrame, path: str) -> DataFrame:
     """Write articles partitioned by id range, range-partitioned on id so files are balanced.
 
@@ -177,8 +191,7 @@ def load_feed(records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
         "id", "version", *article_columns(), F.col("file_name").alias("source_file")
     )
     written["articles"] = write_partitioned_articles(articles, f"{out_dir}/articles")
-    for name, df in child_tables(current).items():
-        written[name] = _write(df, f"{out_dir}/{name}")
+    written.update(write_tables(child_tables(current), out_dir))
     return written
 
 
