@@ -78,8 +78,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
 
 def components(nodes: DataFrame, edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
-    """Weakly connected components by min-label propagation: each node's label becomes
-    the smallest id it can reach, edges taken both ways. Returns id, component, size."""
+    """Weakly connected components by min-label propagation with pointer jumping.
+
+    Each round, a node takes the smallest label among its neighbours (edges
+    taken both ways) and then the label of its label. Labels are always ids
+    of the same component and only decrease, so at the fixed point each
+    component carries its smallest id. Jumping makes the number of rounds
+    grow with the logarithm of the path lengths instead of the diameter.
+    The jump joins many nodes to one label row in a big component; adaptive
+    execution splits such a skewed partition. Returns id, component, size.
+    """
     n_parts = _partitions(edges)
     both = (
         edges.select("src", "dst")
@@ -91,9 +99,13 @@ def components(nodes: DataFrame, edges: DataFrame, max_iter: int = 10_000) -> Da
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")).repartition(n_parts, "id"))
     for _ in range(max_iter):
         offers = both.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy("dst").agg(F.min("label").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("dst", "id"), "id", "left").select(
+        stepped = labels.join(offers.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"), F.col("label").alias("old")
         )
+        parent = labels.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        new = stepped.join(parent, "label", "left").select(
+            "id", F.least("label", F.coalesce("grand", F.col("label"))).alias("label"), "old"
+        )
         new = cut_lineage(new)
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.drop("old")
