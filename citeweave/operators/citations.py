@@ -98,11 +98,19 @@ def union_inputs(records: DataFrame, files: DataFrame) -> DataFrame:
     """All PubmedArticle elements of baseline and update files as one stream in feed order.
 
     ``arrival`` is the global 1-based rank in feed order (file name, then
-    position), computed block-wise so no task sorts the whole feed.
+    position): the rank inside the file, computed block-wise, plus the number
+    of citations in earlier files, from one row per file. No task sorts a
+    whole file or the whole feed.
     """
     parsed = parse_citations(records, need=()).select(*KEY, "pmid_text")
-    ranked = rank_in_order(parsed, [], ["file_name"], "record_no", out="arrival")
+    in_file = rank_in_order(parsed, ["file_name"], [], "record_no", out="in_file")
+    # One row per file: the citations of all files before it in name order.
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).select(
+        "file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+    )
     feed_of = files.groupBy("file_name").agg(F.min("feed").alias("feed"))
+    ranked = in_file.join(offsets, "file_name").withColumn("arrival", (F.col("offset") + F.col("in_file")).cast("bigint"))
     return ranked.join(feed_of, "file_name", "left").select(*KEY, "feed", "arrival", "pmid_text")
 
 
