@@ -426,6 +426,11 @@ def title_abstract(spark: SparkSession, folder: str) -> DataFrame:
     return load.title_abstract(_feed(spark, folder))
 
 
+def plain_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Id, title and abstract of every current article with inline markup removed."""
+    return load.plain_corpus(_feed(spark, folder))
+
+
 def write_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Current articles written as a table partitioned by id range; returns the bibliographic columns."""
     table = load.write_articles(_feed(spark, folder), f"{new_output_dir(spark, 'write_articles')}/articles")

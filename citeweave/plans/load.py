@@ -19,7 +19,7 @@ from citeweave.functions.dates import publication_year, revision_date_number
 from citeweave.functions.flags import is_retracted
 from citeweave.functions.keys import journal_key, surrogate_id
 from citeweave.functions.numbers import unsigned
-from citeweave.functions.text import assemble_sections
+from citeweave.functions.text import assemble_sections, strip_markup
 from citeweave.operators import children, entities
 from citeweave.operators.citations import current_articles
 from citeweave.operators.versions import choose_current, keep_latest_stored
@@ -236,6 +236,16 @@ def title_abstract(records: DataFrame) -> DataFrame:
     return cur.select("id", "title", "abstract", F.col("file_name").alias("source_file"))
 
 
+def plain_corpus(records: DataFrame) -> DataFrame:
+    """The text corpus with inline markup removed from title and abstract, for plain-text indexers.
+
+    Entity escapes such as ``&lt;`` are kept; only element tags go.
+    """
+    return title_abstract(records).select(
+        "id", strip_markup("title").alias("title"), strip_markup("abstract").alias("abstract"), "source_file"
+    )
+
+
 WRITE_COLUMNS = [
     "volume",
     "issue",

@@ -1,5 +1,6 @@
 """Child, dimension and bridge tables of current articles against plain-Python readings."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -275,3 +276,18 @@ def test_write_articles_columns(spark, case):
             "journal_country", "journal_medline_ta", "journal_nlm_id")
     got = {r.id: tuple(r[c] for c in cols) for r in jobs.write_articles(spark, folder).collect()}
     assert got == want
+
+
+def test_plain_corpus(spark, case):
+    folder, _, cur = case
+    tag = re.compile(r"</?[A-Za-z_][-A-Za-z0-9_.:]*(?:\s[^<>]*)?/?>")
+
+    def strip(t):
+        if t is None:
+            return None
+        while tag.search(t):
+            t = tag.sub("", t)
+        return t
+
+    want = want_bag((k, strip(c.title()), strip(c.abstract())) for k, (c, _) in cur.items())
+    assert bag(jobs.plain_corpus(spark, folder), "id", "title", "abstract") == want
