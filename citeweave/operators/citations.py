@@ -127,12 +127,18 @@ def filter_has_article(records: DataFrame) -> DataFrame:
     return _well_formed(records).where(F.col("mc.Article").isNotNull()).select(*KEY, "pmid_text")
 
 
-def quarantine_invalid(records: DataFrame) -> DataFrame:
-    """Citations that cannot be loaded, with the first reason and the raw XML."""
+def quarantine_invalid(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Citations that cannot be loaded, with the first reason and the raw XML.
+
+    With ``strict`` the job fails at the first unusable record instead, naming
+    its file, position and reason, for loads that must not skip anything.
+    """
     p = parse_citations(records, keep_raw=True, need=())
-    return p.select(*KEY, invalid_reason().alias("reason"), F.col("record_xml").alias("raw")).where(
-        F.col("reason").isNotNull()
-    )
+    bad = p.select(*KEY, invalid_reason().alias("reason"), F.col("record_xml").alias("raw")).where(F.col("reason").isNotNull())
+    if strict:
+        message = F.format_string("unusable citation %s #%d: %s", F.col("file_name"), F.col("record_no"), F.col("reason"))
+        return bad.select(*KEY, F.coalesce(F.raise_error(message).cast("string"), F.col("reason")).alias("reason"), "raw")
+    return bad
 
 
 def load_statistics(records: DataFrame, with_total: bool = True) -> DataFrame:

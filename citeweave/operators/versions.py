@@ -18,11 +18,14 @@ def feed_order(version: str = "version") -> Column:
     return F.struct((-F.col(version)).alias("neg_version"), F.col("file_name"), F.col("record_no"))
 
 
-def choose_current(valid: DataFrame, payload: dict[str, Column] | None = None) -> DataFrame:
+def choose_current(valid: DataFrame, payload: dict[str, Column] | None = None, ties: str = "first") -> DataFrame:
     """One row per ``id``: the kept record's ``version``, ``file_name``, ``record_no``,
     the requested payload columns, and ``arrivals`` (valid records of that id).
 
-    Only the payload the caller names travels through the shuffle.
+    The highest version wins. Among equal versions the earliest arrival wins
+    (``ties="first"``), or the latest (``ties="last"``), which lets a record
+    re-issued with the same version replace the earlier one. Only the payload
+    the caller names travels through the shuffle.
     """
     payload = payload or {}
     value = F.struct(
@@ -31,8 +34,14 @@ def choose_current(valid: DataFrame, payload: dict[str, Column] | None = None) -
         F.col("record_no"),
         *[c.alias(name) for name, c in payload.items()],
     )
+    if ties == "first":
+        kept = F.min_by(value, feed_order())
+    elif ties == "last":
+        kept = F.max_by(value, F.struct(F.col("version"), F.col("file_name"), F.col("record_no")))
+    else:
+        raise ValueError(f"ties must be 'first' or 'last', not {ties!r}")
     chosen = valid.groupBy("id").agg(
-        F.min_by(value, feed_order()).alias("kept"),
+        kept.alias("kept"),
         F.count(F.lit(1)).alias("arrivals"),
     )
     return chosen.select("id", "kept.*", "arrivals")
