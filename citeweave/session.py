@@ -16,19 +16,27 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.driver.memory": "8g",
 }
 
+# Only a single-machine session sizes its own driver; on a cluster the
+# launcher does.
+LOCAL_CONF = {"spark.driver.memory": "8g"}
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
-    On a cluster, pass the cluster's master and a partition count sized so one
-    shuffle partition holds roughly 128-256 MB of the largest exchange.
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones. ``shuffle_partitions`` sets the starting count; on a cluster size it
+    so one partition of the largest exchange holds roughly 128-256 MB, or
+    leave it unset to keep the cluster's setting.
     """
     builder = SparkSession.builder.master(master).appName("citeweave")
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf.update(LOCAL_CONF)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
