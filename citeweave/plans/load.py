@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.dates import publication_year, revision_date_number
@@ -174,24 +174,34 @@ def child_tables(current: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_feed(records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Whole batch load into ``out_dir``; returns every written table, read back."""
-    spark: SparkSession = records.sparkSession
+    """Whole batch load into ``out_dir``; returns every written table, read back.
+
+    The feed is parsed once into a staged table. Everything else derives from
+    it in two waves of concurrent jobs: the quarantine, per-file counts,
+    journal dimension and current versions; then the article table and every
+    child, dimension and bridge table of the current versions.
+    """
     staged = stage(records, f"{out_dir}/staged")
-    written: dict[str, DataFrame] = {}
-    written["quarantine"] = _write(
-        staged.where(F.col("reason").isNotNull()).select("file_name", "record_no", "reason", F.col("record_xml").alias("raw")),
-        f"{out_dir}/quarantine",
-    )
-    written["load_statistics"] = _write(element_counts(staged), f"{out_dir}/load_statistics")
     valid = valid_citations(staged.where(F.col("element") == ARTICLE))
-    written["journal_dimension"] = _write(entities.journal_dimension(valid), f"{out_dir}/journals")
-    current = choose_current(valid, {"mc": F.col("mc"), "pd": F.col("pd")})
-    current = _write(current, f"{out_dir}/current")
-    articles = current.select(
-        "id", "version", *article_columns(), F.col("file_name").alias("source_file")
+    first = write_tables(
+        {
+            "quarantine": staged.where(F.col("reason").isNotNull()).select(
+                "file_name", "record_no", "reason", F.col("record_xml").alias("raw")
+            ),
+            "load_statistics": element_counts(staged),
+            "journals": entities.journal_dimension(valid),
+            "current": choose_current(valid, {"mc": F.col("mc"), "pd": F.col("pd")}),
+        },
+        out_dir,
     )
-    written["articles"] = write_partitioned_articles(articles, f"{out_dir}/articles")
-    written.update(write_tables(child_tables(current), out_dir))
+    current = first["current"]
+    articles = current.select("id", "version", *article_columns(), F.col("file_name").alias("source_file"))
+    written = {name: df for name, df in first.items() if name != "journals"}
+    written["journal_dimension"] = first["journals"]
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        article_table = pool.submit(write_partitioned_articles, articles, f"{out_dir}/articles")
+        written.update(write_tables(child_tables(current), out_dir))
+        written["articles"] = article_table.result()
     return written
 
 
