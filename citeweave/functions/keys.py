@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,20 @@ def surrogate_id(*cols) -> Column:
     gives the same id in every run and whatever other keys exist.
     """
     return F.xxhash64(F.to_json(F.struct(*cols)))
+
+
+def identity_key(*cols) -> Column:
+    """A 128-bit identity for a natural key: two differently seeded 64-bit hashes.
+
+    For joins and grouping inside a job, where a 64-bit id could merge two
+    keys once there are billions of them (the chance of any collision among
+    n keys is about n^2 / 2^65); at 128 bits it is negligible.
+    """
+    text = F.to_json(F.struct(*cols))
+    return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit("identity"), text).alias("h2"))
+
+
+def id_collisions(df: DataFrame, id_col: str, key_cols: list[str]) -> DataFrame:
+    """Ids that stand for more than one natural key, with the number of keys behind each."""
+    keys = df.select(id_col, *key_cols).dropDuplicates([id_col, *key_cols])
+    return keys.groupBy(id_col).agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") > 1)

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.keys import id_collisions
 from citeweave.operators import analytics, children, citations, entities, graph, store
 from citeweave.operators.citations import current_articles
 from citeweave.operators.children import current_with
 from citeweave.plans import export, load, tables, updates
-from citeweave.session import new_output_dir
+from citeweave.session import cut_lineage, new_output_dir
 from citeweave.sources.feed import parse_citations, read_feed, read_table, valid_citations
 
 
@@ -242,15 +243,18 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_many_to_many(spark: SparkSession, folder: str) -> DataFrame:
     """Authors stored once by natural key and linked to current articles.
 
-    Writes the author dimension (one ``author_id`` per natural key) and the
-    bridge of (article_id, author_id, pos); returns the bridge with the
-    natural key columns and each key's article count.
+    Writes the author dimension (one ``author_id`` per natural key), the
+    bridge of (article_id, author_id, pos) and a report of ids shared by
+    several keys; returns the bridge with the natural key columns and each
+    key's article count.
     """
     out = new_output_dir(spark, "normalize_many_to_many")
-    dimension, bridge, _ = entities.author_tables(unnest_authors(spark, folder))
+    dimension, bridge, with_keys = entities.author_tables(cut_lineage(unnest_authors(spark, folder)))
     dimension = load.write_table(dimension, f"{out}/author_dimension")
-    bridge = load.write_table(bridge, f"{out}/article_authors")
-    return entities.bridge_with_keys(bridge, dimension)
+    load.write_table(bridge, f"{out}/article_authors")
+    # Two natural keys sharing one 64-bit id would make the bridge ambiguous; list any.
+    load.write_table(id_collisions(dimension, "author_id", entities.AUTHOR_KEY), f"{out}/author_id_collisions")
+    return with_keys
 
 
 def bridge_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.flags import is_retracted
 from citeweave.functions.dates import publication_year
-from citeweave.functions.keys import surrogate_id
+from citeweave.functions.keys import identity_key, surrogate_id
 from citeweave.operators.children import citation_edges, current_with, unnest_authors, unnest_keywords, unnest_mesh_descriptors
 from citeweave.operators.entities import AUTHOR_KEY, journal_columns
 from citeweave.session import cut_lineage
@@ -230,7 +230,7 @@ def author_collaboration(records: DataFrame, heavy_authors: int = 64) -> DataFra
       in that expansion (an anti join on signature and author).
     """
     authors = unnest_authors(current_with(records, "authors"))
-    links = authors.select("article_id", surrogate_id(*AUTHOR_KEY).alias("author_id"), *AUTHOR_KEY).dropDuplicates(
+    links = authors.select("article_id", identity_key(*AUTHOR_KEY).alias("author_id"), *AUTHOR_KEY).dropDuplicates(
         ["article_id", "author_id"]
     )
     links = cut_lineage(links)

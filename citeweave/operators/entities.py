@@ -47,12 +47,18 @@ def author_tables(authors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     links = keyed.groupBy("article_id", "author_id", *AUTHOR_KEY).agg(F.min("pos").cast("int").alias("pos"))
     per_author = links.groupBy("author_id", *AUTHOR_KEY).agg(F.count(F.lit(1)).alias("articles"))
     bridge = links.select("article_id", "author_id", "pos")
-    return per_author, bridge, bridge_with_keys(bridge, per_author)
+    return per_author, bridge, bridge_with_keys(links, per_author)
 
 
-def bridge_with_keys(bridge: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The author bridge with each author's natural key and article count, joined on ``author_id``."""
-    return bridge.join(dimension, "author_id").select("article_id", *AUTHOR_KEY, "pos", "articles")
+def bridge_with_keys(links: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Author links (with their natural key) joined to each key's article count.
+
+    The join matches the id and, null-safely, the whole natural key, so two
+    keys that happen to share a 64-bit id are never mixed up.
+    """
+    d = dimension.select(F.col("author_id").alias("d_id"), *[F.col(c).alias(f"d_{c}") for c in AUTHOR_KEY], "articles")
+    cond = [F.col("author_id") == F.col("d_id")] + [F.col(c).eqNullSafe(F.col(f"d_{c}")) for c in AUTHOR_KEY]
+    return links.join(d, cond).select("article_id", *AUTHOR_KEY, "pos", "articles")
 
 
 def type_bridge(types: DataFrame) -> DataFrame:
