@@ -1,6 +1,5 @@
 """Natural, surrogate and identity keys."""
 
-from pyspark.sql import functions as F
 
 from citeweave.functions.keys import composite_key, id_collisions, identity_key, surrogate_id
 
