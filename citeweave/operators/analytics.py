@@ -314,7 +314,8 @@ def hot_requests(requests: DataFrame, store: DataFrame, k: int = 20) -> DataFram
             F.max("requested_at").alias("last_at"),
         )
     )
-    top = per.orderBy(F.desc("requests"), F.asc("pmid")).limit(k)
+    # Materialized once: the request log is scanned a single time.
+    top = cut_lineage(per.orderBy(F.desc("requests"), F.asc("pmid")).limit(k))
     # The top list has at most k rows, so broadcasting it is safe; the store
     # is only probed for those keys.
     stored = store.select(F.col("id").alias("pmid")).join(F.broadcast(top.select("pmid")), "pmid", "left_semi").distinct()
