@@ -273,6 +273,13 @@ def journal_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return entities.journal_dimension(valid_citations(parse_citations(_feed(spark, folder), need=need)))
 
 
+def journal_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal keys whose attributes differ between citations."""
+    need = [("MedlineCitation", "Article", "Journal"), ("MedlineCitation", "MedlineJournalInfo")]
+    valid = valid_citations(parse_citations(_feed(spark, folder), need=need))
+    return entities.journal_variants(valid.select(*entities.journal_columns()))
+
+
 def article_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Each current article's journal key."""
     cur = current_articles(_feed(spark, folder), {"journal_key": entities.journal_columns()[0]})

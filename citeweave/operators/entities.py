@@ -111,6 +111,23 @@ def journal_dimension(valid: DataFrame) -> DataFrame:
     return agg.select("journal_key", *[F.col(f"first.{c}").alias(c) for c in JOURNAL_ATTRS], "articles")
 
 
+def journal_variants(valid: DataFrame) -> DataFrame:
+    """Journal keys whose other attributes differ between citations.
+
+    The journal dimension keeps each key's first appearance; this lists the
+    keys where later citations disagree, with the number of distinct
+    attribute variants and of citations, so the dimension can be reviewed.
+    Grouped with partial aggregation, so a hot journal stays spread out.
+    """
+    rows = valid.select("journal_key", F.struct(*JOURNAL_ATTRS).alias("variant"))
+    per_variant = rows.groupBy("journal_key", "variant").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_variant.groupBy("journal_key")
+        .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").cast("bigint").alias("citations"))
+        .where(F.col("variants") > 1)
+    )
+
+
 def chemical_dimension(chemicals: DataFrame) -> DataFrame:
     """One chemical per (registry, name): UI of the first occurrence in feed order and distinct articles.
 

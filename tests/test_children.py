@@ -291,3 +291,19 @@ def test_plain_corpus(spark, case):
 
     want = want_bag((k, strip(c.title()), strip(c.abstract())) for k, (c, _) in cur.items())
     assert bag(jobs.plain_corpus(spark, folder), "id", "title", "abstract") == want
+
+
+def test_journal_variants(spark, case):
+    folder, cits, _ = case
+    variants = defaultdict(set)
+    citations = defaultdict(int)
+    for c in cits:
+        if c.reason is not None:
+            continue
+        j, info = c.journal, c.mc.find("MedlineJournalInfo")
+        g = (lambda t: text(info.find(t))) if info is not None else (lambda t: None)
+        variants[c.journal_key()].add((text(j.find("Title")), text(j.find("ISOAbbreviation")), text(j.find("ISSN")), g("Country"), g("MedlineTA"), g("NlmUniqueID")))
+        citations[c.journal_key()] += 1
+    want = {k: (len(v), citations[k]) for k, v in variants.items() if len(v) > 1}
+    got = {r.journal_key: (r.variants, r.citations) for r in jobs.journal_variants(spark, folder).collect()}
+    assert got == want

@@ -24,3 +24,18 @@ def test_strict_quarantine_fails_on_unusable_records(spark, odd):
     assert quarantine_invalid(feed).count() > 0
     with pytest.raises(PySparkException, match="unusable citation"):
         quarantine_invalid(feed, strict=True).collect()
+
+
+def test_journal_variants_lists_conflicting_keys(spark):
+    from citeweave.operators.entities import journal_variants
+
+    # Journal rows made up for the test: key J1 appears with two countries.
+    rows = [
+        ("J1", "T", "J1", None, "US", "J", "1"),
+        ("J1", "T", "J1", None, "UK", "J", "1"),
+        ("J1", "T", "J1", None, "US", "J", "1"),
+        ("J2", "U", "J2", "0000", "US", "K", "2"),
+    ]
+    schema = "journal_key string, title string, iso_abbreviation string, issn string, country string, medline_ta string, nlm_unique_id string"
+    got = [tuple(r) for r in journal_variants(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [("J1", 2, 3)]
