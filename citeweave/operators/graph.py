@@ -1,9 +1,10 @@
 """Algorithms over the in-feed citation graph, as iterated DataFrame joins.
 
 Nodes are current articles; edges are distinct (citing, cited) pairs whose
-ends are both current articles, without self-loops. Edges are hash-partitioned
-on their source once and cached, and each iteration's node values are
-partitioned the same way, so an iteration shuffles node values, not edges.
+ends are both current articles, without self-loops. PageRank partitions its
+edges by source once and caches them, so an iteration shuffles node values
+only. Components join their edges afresh each round, so that adaptive
+execution can split the edges of a hub.
 Each iteration's node values are checkpointed in the session's shared
 checkpoint folder, which keeps plans small however many iterations run and
 lets a lost executor resume from the last iteration instead of the first.
@@ -73,6 +74,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         dangling_mass = stats["dangling_mass"]
         if stats["delta"] <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by more than {tol} after {max_iter} iterations; raise max_iter or tol")
     weighted.unpersist()
     return ranks.select("id", "rank")
 
@@ -88,15 +91,10 @@ def components(nodes: DataFrame, edges: DataFrame, max_iter: int = 10_000) -> Da
     The jump joins many nodes to one label row in a big component; adaptive
     execution splits such a skewed partition. Returns id, component, size.
     """
-    n_parts = _partitions(edges)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .repartition(n_parts, "src")
-        .cache()
+    both = cut_lineage(
+        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")).repartition(n_parts, "id"))
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_iter):
         offers = both.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy("dst").agg(F.min("label").alias("offer"))
         stepped = labels.join(offers.withColumnRenamed("dst", "id"), "id", "left").select(
@@ -107,10 +105,10 @@ def components(nodes: DataFrame, edges: DataFrame, max_iter: int = 10_000) -> Da
             "id", F.least("label", F.coalesce("grand", F.col("label"))).alias("label"), "old"
         )
         new = cut_lineage(new)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.drop("old")
-        if changed == 0:
+        if new.where(F.col("label") != F.col("old")).isEmpty():
             break
-    both.unpersist()
+    else:
+        raise RuntimeError(f"components still change after {max_iter} rounds; raise max_iter")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
