@@ -505,14 +505,14 @@ def load_updates(spark: SparkSession, folder: str) -> DataFrame:
     chosen, marks = updates.update_batch(_feed(spark, folder), {"mc": F.col("mc"), "pd": F.col("pd")})
     chosen = load.write_table(chosen, f"{out}/batch")
     marks = load.write_table(marks, f"{out}/deletion_marks")
-    rows, missing = updates.merge_updates(store, chosen.withColumn("title", F.col("mc.Article.ArticleTitle")), marks)
+    rows, missing = updates.merge_updates(store, chosen.select("id", "version", "file_name", *load.article_columns()), marks)
     load.write_table(missing, f"{out}/missing_deleted_ids")
     table = load.write_table(rows, f"{out}/article_store")
     removed, winners = updates.child_changes(store, chosen, table)
     load.write_table(removed, f"{out}/child_removed")
     winners = load.write_table(winners, f"{out}/child_winners")
     load.write_tables(load.child_tables(winners), f"{out}/children")
-    return table
+    return table.select("id", "version", "title", "source_file", "changed")
 
 
 # ---------------------------------------------------------------- table model and export
@@ -541,8 +541,7 @@ def export_jdbc(spark: SparkSession, folder: str, url: str | None = None, proper
     if url is None:
         url = f"jdbc:derby:{new_output_dir(spark, 'export_jdbc_db')}/db;create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    chosen = {name: written[name] for name in ("articles", "authors", "keywords", "citations", "mesh_descriptors", "chemicals")}
-    chosen["articles"] = chosen["articles"].drop("full_abstract")
+    chosen = {name: df.drop("id_range") for name, df in written.items() if name != "current"}
     return export.export_tables(chosen, url, properties)
 
 

@@ -195,7 +195,7 @@ def load_feed(records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
         out_dir,
     )
     current = first["current"]
-    articles = current.select("id", "version", *article_columns(), F.col("file_name").alias("source_file"))
+    articles = current.select("id", "version", *article_columns(), F.col("file_name").alias("source_file"), F.current_timestamp().alias("loaded_at"))
     written = {name: df for name, df in first.items() if name != "journals"}
     written["journal_dimension"] = first["journals"]
     with ThreadPoolExecutor(max_workers=1) as pool:

@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from citeweave import jobs
-from citeweave.plans import updates
+from citeweave.plans import load, updates
 from citeweave.sources.feed import read_feed, read_table
 from tests import brute
 from tests.brute import digits
@@ -50,8 +50,7 @@ def test_upsert_versioned(spark, case):
 def test_upsert_rerun_keeps_everything(spark, case):
     folder, _, _, _ = case
     first = updates.upsert_versioned(read_table(spark, folder, "article_store"), read_feed(spark, folder))
-    stored = first.selectExpr("id", "version", "source_file", "title", "current_timestamp() AS loaded_at")
-    again = updates.upsert_versioned(stored, read_feed(spark, folder))
+    again = updates.upsert_versioned(first, read_feed(spark, folder))
     assert {r.action for r in again.collect()} == {"keep"}
 
 
@@ -88,11 +87,41 @@ def test_load_updates_rerun_changes_nothing(spark, case):
     feed = read_feed(spark, folder)
     rows, _ = updates.load_updates(read_table(spark, folder, "article_store"), feed)
     first = {r.id: (r.version, r.title, r.source_file) for r in rows.collect()}
-    stored = rows.selectExpr("id", "version", "title", "source_file", "current_timestamp() AS loaded_at")
-    again, _ = updates.load_updates(stored, feed)
+    again, _ = updates.load_updates(rows, feed)
     assert {r.id: (r.version, r.title, r.source_file) for r in again.collect()} == first
 
 
+def test_updates_on_a_loaded_table_lose_no_column(spark, case, tmp_path):
+    """Articles as a batch load wrote them take updates twice: same columns, and the second run changes no row."""
+    folder, _, _, _ = case
+    feed = read_feed(spark, folder)
+    written = load.load_feed(feed.where("file_name LIKE '%n%'"), str(tmp_path / "load"))["articles"]
+    first = load.write_table(updates.load_updates(written, feed)[0], str(tmp_path / "first"))
+    second = updates.load_updates(first, feed)[0]
+    article = [c for c in written.columns if c not in ("id_range", "loaded_at")]
+    assert set(article) <= set(first.columns) == set(second.columns)
+    assert {tuple(r) for r in second.select(article).collect()} == {tuple(r) for r in first.select(article).collect()}
+    columns = ["id", "version", "source_file", "pub_year", "full_abstract"]
+    fresh = {tuple(r)[:3]: tuple(r)[3:] for r in load.current_rows(feed).select(columns).collect()}
+    same = [r for r in first.select(columns).collect() if tuple(r)[:3] in fresh]
+    assert same and all(tuple(r)[3:] == fresh[tuple(r)[:3]] for r in same)
+
+
+def test_missing_deletions(spark, case):
+    """A deleted PMID that an earlier update file brought was there, even if it was never stored."""
+    folder, records, cits, store = case
+    _, missing = updates.load_updates(read_table(spark, folder, "article_store"), read_feed(spark, folder))
+    arrived = {(c.id, c.file_name) for c in cits if c.reason is None and "u" in c.file_name}
+    deleted = {}
+    for r in records:
+        if "u" in r["file_name"] and brute.kind(r["record_xml"]) == "DeleteCitation":
+            for p in brute.raw_contents(r["record_xml"], "PMID"):
+                if digits(p):
+                    deleted[int(p)] = r["file_name"]
+    want = {k for k, f in deleted.items() if k not in {r["id"] for r in store} and not any(k == i and g <= f for i, g in arrived)}
+    assert {r.id for r in missing.collect()} == want
+
+
 def test_replace_children(spark, case):
     folder, _, cits, _ = case
     want = {}
@@ -137,7 +166,8 @@ def test_export_in_waves(spark, case, tmp_path):
     df = read_table(spark, folder, "article_store").select("id", "version", "title")
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    out = export_tables({"stored": df}, url, props, batch_size=50, commit_rows=40, connections=2)
+    for _ in range(2):  # the second export replaces the first
+        out = export_tables({"stored": df}, url, props, batch_size=50, commit_rows=40, connections=2)
     assert out.collect()[0]["rows"] == len(store)
     back = spark.read.jdbc(url, "STORED", properties=props)
     assert sorted((r[0], r[1]) for r in back.select(*back.columns[:2]).collect()) == sorted((r["id"], r["version"]) for r in store)
