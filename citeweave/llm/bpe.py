@@ -46,7 +46,7 @@ def _byte_signs() -> dict[str, int]:
 class Tokenizer:
     """Encoder and decoder of one vocabulary; ``special`` texts are single tokens wherever they occur."""
 
-    def __init__(self, tokens: list[bytes], merges: list[tuple[int, int, int]], special: dict[str, int], memory: int = 400_000) -> None:
+    def __init__(self, tokens: list[bytes], merges: list[tuple[int, int, int]], special: dict[str, int], memory: int = 200_000) -> None:
         """``tokens`` by id; ``merges`` as (left, right, result) in rank order."""
         self.tokens, self.merges, self.special, self.memory = tokens, merges, special, memory
         self.ready = False

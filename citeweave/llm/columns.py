@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Texts handed over at a time, so that long results of many texts never pile up.
+SLICE = 500
+
 
 def text_function(function: Callable[[list[str]], pd.DataFrame], schema: str) -> Callable[[Column], Column]:
     """A struct column made by ``function`` from Arrow batches of texts; a null text arrives as "".
@@ -20,8 +24,11 @@ def text_function(function: Callable[[list[str]], pd.DataFrame], schema: str) ->
 
     @F.pandas_udf(schema)
     def run(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # A worker process serves many tasks; what the last one remembered must go before this one starts.
+        gc.collect()
         for part in parts:
-            yield function(["" if t is None else t for t in part.tolist()])
+            for k in range(0, len(part), SLICE):
+                yield function(["" if t is None else t for t in part.iloc[k : k + SLICE].tolist()])
 
     return run.asNondeterministic()
 

@@ -112,7 +112,7 @@ class LanguageModel:
     mean: np.ndarray
     spread: np.ndarray
     tolerance: float = 8.0
-    memory: int = 300_000
+    memory: int = 200_000
 
     def __post_init__(self) -> None:
         self._forget()
