@@ -8,25 +8,41 @@ from pyspark.sql import functions as F
 from citeweave.sources.schema import VERBATIM_ELEMENTS
 
 
-
-def _wrap_pattern(names) -> str:
-    """Matches one verbatim element with its content, unless self-closing or already CDATA
-    (whose inner text is what the parser returns)."""
-    alternatives = "|".join(names)
-    return rf"(?s)(<({alternatives})(?:\s[^>]*)?(?<!/)>)(?!<!\[CDATA\[)(.*?)(</\2>)"
+# Start tag of a named element that has content.
+_OPEN = r"<({names})(?:\s[^>]*)?(?<!/)>"
+_CDATA = "<![CDATA["
 
 # A markup tag: '<' directly followed by a name (or '/' and a name), optional
-# attributes, then '>'. Entity escapes such as '&lt;' are not tags.
-TAG_PATTERN = r"</?[A-Za-z_][-A-Za-z0-9_.:]*(?:\s[^<>]*)?/?>"
+# attributes, then '>'. A quoted value may hold a '>' itself. Entity escapes
+# such as '&lt;' are not tags.
+TAG_PATTERN = r"""</?[A-Za-z_][-A-Za-z0-9_.:]*(?:\s(?:[^<>"']|"[^"<]*"|'[^'<]*')*+)?/?>"""
 
 
 def wrap_verbatim(xml, names=VERBATIM_ELEMENTS) -> Column:
     """Wrap the content of each named element in CDATA so the XML parser hands
-    back inner markup and entity escapes untouched."""
+    back inner markup and entity escapes untouched.
+
+    CDATA sections that an element already holds, anywhere in its content,
+    give way to the text inside them.
+    """
     c = F.col(xml) if isinstance(xml, str) else xml
     if not names:
         return c
-    return F.regexp_replace(c, _wrap_pattern(names), "$1<![CDATA[$3]]>$4")
+    either = "|".join(names)
+    start = _OPEN.format(names=either)
+
+    def unmark(piece: Column) -> Column:
+        return F.when(piece.rlike(f"^{start}"), F.regexp_replace(piece, r"<!\[CDATA\[|\]\]>", "")).otherwise(piece)
+
+    # Each named element becomes a piece of its own.
+    pieces = F.split(c, rf"(?=<(?:{either})[\s>])|(?<=</(?:{either})>)")
+    plain = F.when(F.contains(c, F.lit(_CDATA)), F.array_join(F.transform(pieces, unmark), "")).otherwise(c)
+    return F.regexp_replace(plain, rf"(?s)({start})(.*?)(</\2>)", "$1<![CDATA[$3]]>$4")
+
+
+def holds_markup(xml: Column, names) -> Column:
+    """Whether a named element holds a tag or an escape, so that wrapping it hides XML from the parser."""
+    return xml.rlike(_OPEN.format(names="|".join(names)) + r"[^<&]*+(?:&|<(?!/\1>))")
 
 
 def assemble_sections(sections) -> Column:

@@ -10,6 +10,8 @@ back from what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -515,6 +517,26 @@ def load_updates(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("id", "version", "title", "source_file", "changed")
 
 
+def maintain_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the baseline files, apply the update files to every table, and count each article's link and child rows."""
+    out = new_output_dir(spark, "maintain_tables")
+    feed = _feed(spark, folder)
+    loaded = load.load_feed(feed.where(~F.col("file_name").contains("u")), f"{out}/baseline")
+    return updates.count_children(updates.maintain_tables(loaded, feed, f"{out}/updated"))
+
+
+def load_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load a folder of feed files into ``target``; returns the row count of every table of the model."""
+    written = load.load_folder(spark, source, target)
+    counts = [written[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name in tables.TARGET_TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def update_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What each update file does to the stored articles: inserts, replacements, deletions and the rest."""
+    return updates.update_file_summary(_store(spark, folder), _feed(spark, folder))
+
+
 # ---------------------------------------------------------------- table model and export
 
 

@@ -78,7 +78,7 @@ def scan_deletions(records: DataFrame) -> DataFrame:
 
 def source_lineage(records: DataFrame) -> DataFrame:
     """Source files with their citation counts and a file id in name order."""
-    arts = with_kind(records).where(F.col("element") == ARTICLE)
+    arts = (records if "element" in records.columns else with_kind(records)).where(F.col("element") == ARTICLE)
     per_file = arts.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("citations"),
         F.min("record_no").alias("first_record"),
@@ -102,7 +102,7 @@ def union_inputs(records: DataFrame, files: DataFrame) -> DataFrame:
     of citations in earlier files, from one row per file. No task sorts a
     whole file or the whole feed.
     """
-    parsed = parse_citations(records, need=()).select(*KEY, "pmid_text")
+    parsed = cut_lineage(parse_citations(records, need=()).select(*KEY, "pmid_text"))  # three uses, one parse
     in_file = rank_in_order(parsed, ["file_name"], [], "record_no", out="in_file")
     # One row per file: the citations of all files before it in name order.
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,9 +115,15 @@ def union_inputs(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def first_n_per_file(records: DataFrame, n: int = 100) -> DataFrame:
-    """The first ``n`` PubmedArticle elements of each file, counted before validation."""
+    """The first ``n`` PubmedArticle elements of each file, counted before validation.
+
+    Positions alone tell where each file's first ``n`` end; only the records
+    up to there are shuffled and parsed.
+    """
     arts = with_kind(records).where(F.col("element") == ARTICLE)
-    numbered = rank_in_order(arts, ["file_name"], [], "record_no", out="seq").where(F.col("seq") <= n)
+    ends = rank_in_order(arts.select(*KEY), ["file_name"], [], "record_no", out="seq").where(F.col("seq") <= n)
+    few = arts.join(ends.groupBy("file_name").agg(F.max("record_no").alias("last")), "file_name").where("record_no <= last").drop("last")
+    numbered = rank_in_order(few, ["file_name"], [], "record_no", out="seq").where(F.col("seq") <= n)
     parsed = parse_citations(numbered, carry=("seq",), need=())
     return parsed.select(*KEY, F.col("seq").cast("int").alias("seq"), "pmid_text")
 

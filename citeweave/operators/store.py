@@ -2,8 +2,8 @@
 
 Requests arrive as a table of keys, so every lookup, existence test and
 delete is a join of two tables rather than one statement per key. The store
-is aggregated to one row per id first (combined map-side), which also bounds
-the join for ids that were written more than once.
+is cut down to the requested ids first, then aggregated to one row per id,
+which bounds the join for ids that were written more than once.
 """
 
 from __future__ import annotations
@@ -52,8 +52,13 @@ def validate_rows(store: DataFrame) -> DataFrame:
     return store.select("id", errors.alias("errors")).where(F.size("errors") > 0)
 
 
+def _requested(store: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored rows that some request names, so that the rest of the store is neither grouped nor shuffled."""
+    return store.join(requests.select(F.col("pmid").alias("id")).distinct(), "id", "left_semi")
+
+
 def _per_id(store: DataFrame) -> DataFrame:
-    return store.where(F.col("id").isNotNull()).groupBy("id").agg(
+    return store.groupBy("id").agg(
         F.count(F.lit(1)).alias("matches"),
         F.first("title").alias("title"),
         F.first("version").alias("version"),
@@ -63,7 +68,7 @@ def _per_id(store: DataFrame) -> DataFrame:
 def lookup_by_key(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Answer ``get`` requests: match count, status, and the row when exactly one matches."""
     gets = requests.where(F.col("action") == F.lit("get")).select("request_id", "pmid")
-    per = _per_id(store)
+    per = _per_id(_requested(store, gets))
     joined = gets.join(per, gets["pmid"] == per["id"], "left")
     matches = F.coalesce(F.col("matches"), F.lit(0))
     one = matches == 1
@@ -80,7 +85,7 @@ def lookup_by_key(requests: DataFrame, store: DataFrame) -> DataFrame:
 def exists_by_key(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Answer ``exists`` requests: whether the requested id is stored."""
     asks = requests.where(F.col("action") == F.lit("exists")).select("request_id", "pmid")
-    ids = store.select("id").where(F.col("id").isNotNull()).distinct().withColumn("present", F.lit(True))
+    ids = _requested(store.select("id"), asks).distinct().withColumn("present", F.lit(True))
     joined = asks.join(ids, asks["pmid"] == ids["id"], "left")
     return joined.select("request_id", "pmid", F.coalesce("present", F.lit(False)).alias("present"))
 

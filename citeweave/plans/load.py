@@ -10,9 +10,11 @@ and a retried load simply writes a new folder.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.dates import publication_year, revision_date_number
@@ -21,10 +23,12 @@ from citeweave.functions.keys import journal_key, surrogate_id
 from citeweave.functions.numbers import unsigned
 from citeweave.functions.text import assemble_sections, strip_markup
 from citeweave.operators import children, entities
-from citeweave.operators.citations import current_articles
+from citeweave.operators.citations import current_articles, source_lineage
 from citeweave.operators.versions import choose_current
+from citeweave.plans.tables import declared
 from citeweave.session import cut_lineage
 from citeweave.sources.feed import ARTICLE, BOOK_ARTICLE, invalid_reason, parse_elements, valid_citations
+from citeweave.sources.files import read_feed_folder
 
 # Width of one id range partition of the article table.
 ID_RANGE = 1_000_000
@@ -134,52 +138,57 @@ def split_quarantine(records: DataFrame, staged_path: str) -> tuple[DataFrame, D
     return quarantined, valid
 
 
-CHILD_TABLES = {
-    "keywords": "keywords",
-    "authors": "authors",
-    "comments": "citations",
-    "publication_types": "publication_types",
-    "headings": "mesh_descriptors",
-    "chemicals": "chemicals",
-    "article_ids": "article_ids",
-    "other_ids": "others",
-    "data_banks": "data_banks",
-    "sections": "abstract_sections",
-    "elocations": "elocation_ids",
-    "suppl_mesh": "suppl_mesh",
-    "genes": "genes",
-}
-
-
 def child_tables(current: DataFrame) -> dict[str, DataFrame]:
-    """Every child, dimension and bridge table derived from current citations (``id`` plus ``mc``, ``pd``)."""
+    """Every entity, link and child table of current citations (``id``, ``mc``, ``pd`` and feed position).
+
+    Their columns are those of the table model. Entities hold each natural key
+    once; tables with an ``article_id`` belong to their article.
+    """
     cur = current.select(
         "id", "file_name", "record_no", *[F.col(path).alias(name) for name, path in children.CHILD_LISTS.items()]
     )
-    out = {table: children.UNNEST[name](cur) for name, table in CHILD_TABLES.items()}
-    out["mesh_qualifiers"] = children.unnest_mesh_qualifiers(cur)
-    kw = out["keywords"]
-    out["keyword_dimension"] = entities.keyword_ids(entities.keyword_dimension(kw))
-    out["article_keywords"] = entities.article_links(kw, entities.KEYWORD_KEY).withColumn(
-        "keyword_id", surrogate_id(*entities.KEYWORD_KEY)
-    )
-    dim, bridge, _ = entities.author_tables(out["authors"])
-    out["author_dimension"] = dim
-    out["article_authors"] = bridge
-    out["article_publication_types"] = entities.type_bridge(out["publication_types"])
-    out["article_mesh_descriptors"] = entities.dedupe_links(out["mesh_descriptors"])
-    chems = children.unnest_chemicals(cur, carry=("file_name", "record_no"))
-    out["chemical_dimension"] = entities.chemical_dimension(chems)
-    return out
+    keywords = children.unnest_keywords(cur).withColumn("keyword_id", surrogate_id(*entities.KEYWORD_KEY))
+    authors = children.unnest_authors(cur).withColumn("author_id", surrogate_id(*entities.AUTHOR_KEY))
+    details = F.struct("identifier_source", "affiliation")
+    chemicals = children.unnest_chemicals(cur, carry=("file_name", "record_no"))
+    types = children.unnest_publication_types(cur)
+    banks = children.unnest_data_banks(cur)
+    out = {
+        "keywords": keywords.select("keyword_id", *entities.KEYWORD_KEY).distinct(),
+        "article_keyword": entities.article_links(keywords, ["keyword_id"], count_as=None),
+        "authors": authors.select("author_id", *entities.AUTHOR_KEY).distinct(),
+        "article_author": authors.groupBy("article_id", "author_id")
+        .agg(F.min("pos").alias("pos"), F.min_by(details, "pos").alias("details"))
+        .select("article_id", "author_id", "pos", "details.*"),
+        "chemicals": entities.chemical_dimension(chemicals),
+        "article_chemical": entities.article_links(chemicals, ["registry", "name"], count_as=None),
+        "publication_types": types.groupBy("ui").agg(F.min("name").alias("name")),
+        "article_publicationtype": entities.type_bridge(types),
+        "mesh_descriptors": children.unnest_mesh_descriptors(cur),
+        "mesh_qualifiers": children.unnest_mesh_qualifiers(cur),
+        "citations": children.citation_edges(cur),
+        "article_ids": children.unnest_article_ids(cur),
+        "others": children.unnest_other_ids(cur),
+        "data_banks": banks.select("article_id", "bank_pos", "bank_name").distinct(),
+        "accession_numbers": banks.where("pos IS NOT NULL"),
+        "abstract_sections": children.unnest_abstract_sections(cur),
+        "elocation_ids": children.unnest_elocations(cur),
+        "suppl_mesh": children.unnest_suppl_mesh(cur),
+        "genes": children.unnest_genes(cur),
+    }
+    return {name: declared(df, name) for name, df in out.items()}
 
 
 def load_feed(records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Whole batch load into ``out_dir``; returns every written table, read back.
 
+    Besides the tables of the model there are ``quarantine``,
+    ``load_statistics`` and ``current``, the parsed current citations.
+
     The feed is parsed once into a staged table. Everything else derives from
     it in two waves of concurrent jobs: the quarantine, per-file counts,
-    journal dimension and current versions; then the article table and every
-    child, dimension and bridge table of the current versions.
+    journals, source files and current versions; then the article table and
+    every entity, link and child table of the current versions.
     """
     staged = stage(records, f"{out_dir}/staged")
     valid = valid_citations(staged.where(F.col("element") == ARTICLE))
@@ -189,15 +198,15 @@ def load_feed(records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
                 "file_name", "record_no", "reason", F.col("record_xml").alias("raw")
             ),
             "load_statistics": element_counts(staged),
-            "journals": entities.journal_dimension(valid),
+            "journals": declared(entities.journal_dimension(valid), "journals"),
+            "source_files": declared(source_lineage(staged), "source_files"),
             "current": choose_current(valid, {"mc": F.col("mc"), "pd": F.col("pd")}),
         },
         out_dir,
     )
     current = first["current"]
     articles = current.select("id", "version", *article_columns(), F.col("file_name").alias("source_file"), F.current_timestamp().alias("loaded_at"))
-    written = {name: df for name, df in first.items() if name != "journals"}
-    written["journal_dimension"] = first["journals"]
+    written = dict(first)
     with ThreadPoolExecutor(max_workers=1) as pool:
         article_table = pool.submit(write_partitioned_articles, articles, f"{out_dir}/articles")
         written.update(write_tables(child_tables(current), out_dir))
@@ -205,6 +214,16 @@ def load_feed(records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     return written
 
 
+def load_folder(spark: SparkSession, source: str, target: str) -> dict[str, DataFrame]:
+    """Load a folder of plain, gzip or bzip2 feed files; returns every written table, read back.
+
+    Each load gets a folder of its own below ``target``, named by its time, so
+    the last in name order is the newest and an earlier load stays readable.
+    """
+    name = f"load-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return load_feed(read_feed_folder(spark, source), f"{target.rstrip('/')}/{name}")
+
+
 def current_rows(records: DataFrame) -> DataFrame:
     """The article rows a batch load would store (one per current PMID), without writing them."""
     cur = current_articles(records, article_fields())

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.numbers import is_digits, unsigned
-from citeweave.functions.text import wrap_verbatim
+from citeweave.functions.text import holds_markup, wrap_verbatim
 from citeweave.session import table_path
-from citeweave.sources.schema import DELETION_SCHEMA, PARSE_OPTIONS, VERBATIM_PATHS, has_path, pruned_schema
+from citeweave.sources.schema import DELETION_SCHEMA, PARSE_OPTIONS, VERBATIM_PATHS, WELL_FORMED_SCHEMA, has_path, pruned_schema
 
 ARTICLE = "PubmedArticle"
 BOOK_ARTICLE = "PubmedBookArticle"
@@ -29,17 +29,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give XML parsing at least one task per core.
+    """Give XML parsing of a stored table at least one task per core.
 
     Large feeds arrive as many files and row groups, which already yields
     plenty of scan tasks, and are left alone. A feed that lands in fewer
     splits than the cluster has cores is hash-partitioned on its row key
     before parsing, so parsing, the expensive step, runs in parallel.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, "file_name", "record_no")
     return df
@@ -63,7 +60,22 @@ def with_kind(records: DataFrame) -> DataFrame:
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed records table with each row's element name."""
-    return with_kind(read_table(spark, folder, "feed_records"))
+    return with_kind(spread(read_table(spark, folder, "feed_records")))
+
+
+def _sound(xml: str, verbatim: list[str]):
+    """Whether a citation is well-formed where the parse of its wrapped text does not look.
+
+    Nothing but comments may follow the closing tag. Inline markup that is
+    wrapped must be well-formed too, so records that have some are read once
+    more as they stand, with a schema that keeps nothing.
+    """
+    end = F.locate(f"</{ARTICLE}", F.col(xml))
+    sound = (end == 0) | F.substr(F.col(xml), end).rlike(rf"^</{ARTICLE}\s*+>(?s:\s|<!--.*?-->)*+$")
+    if not verbatim:
+        return sound
+    as_written = F.from_xml(F.col(xml), WELL_FORMED_SCHEMA, PARSE_OPTIONS)["_corrupt_record"].isNull()
+    return sound & F.when(holds_markup(F.col(xml), verbatim), as_written).otherwise(True)
 
 
 def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = (), need=None) -> DataFrame:
@@ -83,7 +95,6 @@ def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = ()
     """
     if "element" not in records.columns:
         records = with_kind(records)
-    records = spread(records)
     is_article = F.col("element") == ARTICLE
     # The parse sits inside a generator so the optimizer never copies the
     # from_xml call into pushed-down filters: each record is parsed once.
@@ -96,10 +107,11 @@ def parse_elements(records: DataFrame, keep_raw: bool = False, carry: tuple = ()
     ).otherwise(F.lit(0))
     blank_pmid = F.when(is_article, F.nullif(F.regexp_extract("record_xml", _BLANK_PMID, 1), F.lit("")))
     keep = ["file_name", "record_no", "element", *carry] + (["record_xml"] if keep_raw else [])
+    both = F.struct(parsed.alias("x"), F.when(is_article, _sound("record_xml", verbatim)).alias("sound"))
     out = records.select(
-        *keep, notice.alias("deletion_pmids"), blank_pmid.alias("blank_pmid"), F.explode(F.array(parsed)).alias("x")
-    )
-    well_formed = F.when(is_article, F.col("x._corrupt_record").isNull())
+        *keep, notice.alias("deletion_pmids"), blank_pmid.alias("blank_pmid"), F.explode(F.array(both)).alias("both")
+    ).select(*keep, "deletion_pmids", "blank_pmid", "both.*")
+    well_formed = F.when(is_article, F.col("x._corrupt_record").isNull() & F.col("sound"))
     ok = F.coalesce(well_formed, F.lit(False))
     return out.select(
         *keep,

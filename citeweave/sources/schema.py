@@ -60,6 +60,9 @@ _corrupt_record string
 
 DELETION_SCHEMA = "PMID array<struct<_VALUE: string, _Version: string>>, _corrupt_record string"
 
+# Keeps no content: tells only whether an element is well-formed.
+WELL_FORMED_SCHEMA = "_corrupt_record string, _none string"
+
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",

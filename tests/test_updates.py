@@ -1,6 +1,7 @@
 """Keyed changes to the stored article table against plain-Python merges of the same inputs."""
 
 import datetime
+import xml.etree.ElementTree as ET
 
 import pytest
 
@@ -171,3 +172,67 @@ def test_export_in_waves(spark, case, tmp_path):
     assert out.collect()[0]["rows"] == len(store)
     back = spark.read.jdbc(url, "STORED", properties=props)
     assert sorted((r[0], r[1]) for r in back.select(*back.columns[:2]).collect()) == sorted((r["id"], r["version"]) for r in store)
+
+def test_update_file_summary(spark, case):
+    folder, records, cits, store = case
+    by_pos = {(c.file_name, c.record_no): c for c in cits}
+    state = {k: r["version"] for k, r in stored_current(store).items() if k is not None}
+    want = {}
+    for name in sorted({r["file_name"] for r in records if "u" in r["file_name"]}):
+        before, replaced = dict(state), set()
+        mine = [r for r in records if r["file_name"] == name]
+        for r in mine:
+            c = by_pos.get((name, r["record_no"]))
+            if c is not None and c.reason is None and (c.id not in state or c.version > state[c.id]):
+                replaced.add(c.id)
+                state[c.id] = c.version
+        for r in mine:
+            if brute.kind(r["record_xml"]) == "DeleteCitation":
+                for pmid in ET.fromstring(r["record_xml"]).findall("PMID"):
+                    if digits(pmid.text):
+                        state.pop(int(pmid.text), None)
+        both = before.keys() & state.keys()
+        want[name] = (len(state.keys() - before.keys()), len(replaced & both), len(before.keys() - state.keys()), len(both - replaced))
+    got = {r.file_name: (r.inserted, r.replaced, r.deleted, r.unchanged) for r in jobs.update_file_summary(spark, folder).collect()}
+    assert got == want
+    assert any(v[0] for v in want.values()) and any(v[1] for v in want.values())
+
+
+def test_update_file_summary_of_a_pmid_that_comes_and_goes(spark):
+    # Made-up records: file 1 brings 5 and removes 7; file 2 brings 7 and removes it again; file 3 brings it back.
+    article = '<PubmedArticle><MedlineCitation><PMID Version="{}">{}</PMID><Article><Journal><ISSN>1</ISSN></Journal></Article></MedlineCitation></PubmedArticle>'
+    notice = "<DeleteCitation><PMID>7</PMID></DeleteCitation>"
+    rows = [("u1", 1, article.format(1, 5)), ("u1", 2, notice), ("u2", 1, article.format(9, 7)), ("u2", 2, notice), ("u3", 1, article.format(1, 7)), ("u3", 2, article.format(2, 5))]
+    feed = spark.createDataFrame(rows, "file_name string, record_no int, record_xml string")
+    store = spark.createDataFrame([(7, 3), (7, 2), (8, 1)], "id bigint, version int")
+    got = {tuple(r) for r in updates.update_file_summary(store, feed).collect()}
+    assert got == {("u1", 1, 0, 1, 1), ("u2", 0, 0, 0, 2), ("u3", 1, 1, 0, 1)}
+    assert {tuple(r) for r in updates.update_file_summary(store.limit(0), feed).collect()} == {("u1", 1, 0, 0, 0), ("u2", 0, 0, 0, 1), ("u3", 1, 1, 0, 0)}
+
+
+def test_maintained_tables_hold_what_the_winning_records_bring(spark, case, tmp_path):
+    folder, records, cits, _ = case
+    feed = read_feed(spark, folder)
+    loaded = load.load_feed(feed.where("file_name NOT LIKE '%u%'"), str(tmp_path / "load"))
+    first = updates.maintain_tables(loaded, feed, str(tmp_path / "first"))
+    by_pos = {(c.file_name, c.record_no): c for c in cits}
+    winner = {k: c for k, (c, _) in brute.current([c for c in cits if "u" not in c.file_name]).items()}
+    for r in (r for r in records if "u" in r["file_name"]):
+        if brute.kind(r["record_xml"]) == "DeleteCitation":
+            for p in brute.raw_contents(r["record_xml"], "PMID"):
+                if digits(p):
+                    winner.pop(int(p), None)
+        elif brute.kind(r["record_xml"]) == "PubmedArticle":
+            c = by_pos[(r["file_name"], r["record_no"])]
+            if c.reason is None and (c.id not in winner or c.version > winner[c.id].version):
+                winner[c.id] = c
+    got = {r.id: (r.version, r.source_file, r.authors, r.keywords) for r in updates.count_children(first).collect()}
+    assert got == {k: (c.version, c.file_name, len(set(c.author_keys())), len(set(c.keywords()))) for k, c in winner.items()}
+
+    # Every link leads to an entity, and the same updates again change no table.
+    assert first["article_author"].join(first["authors"], "author_id", "left_anti").isEmpty()
+    assert first["article_keyword"].join(first["keywords"], "keyword_id", "left_anti").isEmpty()
+    second = updates.maintain_tables(first, feed, str(tmp_path / "second"))
+    for name, table in first.items():
+        columns = [c for c in table.columns if c not in ("loaded_at", "changed")]
+        assert sorted(map(repr, table.select(columns).collect())) == sorted(map(repr, second[name].select(columns).collect())), name
