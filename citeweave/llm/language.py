@@ -8,8 +8,8 @@ lowest cross-entropy per character. Texts whose cross-entropy lies far above
 what the chosen language's own texts show are rejected.
 
 Models are fitted on a bounded sample of texts per language, each language in
-one task. Words repeat, so each task remembers the scores of words it has
-seen, and a text costs a lookup per word.
+one task. Words repeat, so each task remembers the scores of what it has seen
+between white space, and a text costs a lookup per word.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.llm.columns import bounded_sample, fold, text_function
-from citeweave.session import table_path
+from citeweave.session import cut_lineage, table_path
 
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -33,6 +33,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _START, _END = 2, 3  # code points that no word holds
 # Longer runs of letters are scored in pieces of this many characters, so a batch of words stays small.
 _PIECE = 40
+# Characters of text whose new words are scored together.
+_BATCH = 1_000_000
 
 
 def words_of(text: str) -> list[str]:
@@ -112,7 +114,7 @@ class LanguageModel:
     mean: np.ndarray
     spread: np.ndarray
     tolerance: float = 8.0
-    memory: int = 200_000
+    memory: int = 4_000_000  # characters
 
     def __post_init__(self) -> None:
         self._forget()
@@ -126,18 +128,22 @@ class LanguageModel:
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._scores = np.zeros((0, len(self.names)), dtype=np.float32)
+        self._held = 0
+        self._scores = np.zeros((0, len(self.names) + 1))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
         codes, at = _characters(words)
         todo = np.flatnonzero(at >= 1)
         total = np.zeros((len(codes), len(self.names)))
-        for n in range(len(self.orders), 0, -1):
+        longest = len(self.orders)
+        shorter = _hashes(codes, longest)
+        for n in range(longest, 0, -1):
             grams, p, contexts, rest = self.orders[n - 1]
+            hashes, shorter = shorter, _hashes(codes, n - 1)
             able = at[todo] >= n - 1
             here = todo[able]
-            key = _hashes(codes, n)[here]
+            key = hashes[here]
             spot = np.minimum(np.searchsorted(grams, key), len(grams) - 1)
             hit = grams[spot] == key
             total[here[hit]] += p[spot[hit]]
@@ -145,32 +151,51 @@ class LanguageModel:
             if n == 1:
                 total[missed] += self.unseen
                 break
-            context = _hashes(codes, n - 1)[missed - 1]
+            context = shorter[missed - 1]
             spot = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
             total[missed] += np.where((contexts[spot] == context)[:, None], rest[spot], 0.0)
             todo = np.concatenate([todo[~able], missed])
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
         return np.add.reduceat(total, np.cumsum(sizes) - sizes, axis=0)
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember the log-probability of each chunk's words in each language and, in the last column, their size."""
+        words = [words_of(c) for c in chunks]
+        every = dict.fromkeys(w for found in words for w in found)
+        scores = np.zeros((len(chunks), len(self.names) + 1))
+        if every:
+            sizes = np.fromiter(map(len, every), dtype=np.int64, count=len(every)) + 1
+            table = np.column_stack([self.word_scores(list(every)), sizes])
+            place = dict(zip(every, range(len(every))))
+            np.add.at(scores, np.repeat(np.arange(len(chunks)), list(map(len, words))), table[[place[w] for found in words for w in found]])
+        first = len(self._known)
+        if first + len(chunks) > len(self._scores):
+            self._scores = np.concatenate([self._scores, np.zeros((len(self._scores) + len(chunks), len(self.names) + 1))])
+        self._scores[first : first + len(chunks)] = scores
+        self._known.update(zip(chunks, range(first, first + len(chunks))))
+        self._held += sum(map(len, chunks))
+
     def cross_entropy(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of every text in every language, and the number of characters (0: no letter)."""
-        out, sizes = np.zeros((len(texts), len(self.names))), np.zeros(len(texts), dtype=np.int64)
-        for k, text in enumerate(texts):
-            words = words_of(text)
-            if not words:
-                continue
-            if len(self._known) > self.memory:
+        totals = np.zeros((len(texts), len(self.names) + 1))
+        start = 0
+        while start < len(texts):
+            if self._held > self.memory:
                 self._forget()
-            known = self._known
-            new = [w for w in dict.fromkeys(words) if w not in known]
+            stop, length, parts = start, 0, []
+            while stop < len(texts) and length < _BATCH:
+                parts.append(texts[stop].split())  # no word crosses white space
+                length += len(texts[stop])
+                stop += 1
+            new = set().union(*parts).difference(self._known)
             if new:
-                if len(known) + len(new) > len(self._scores):
-                    self._scores = np.concatenate([self._scores, np.zeros((len(self._scores) + len(new), len(self.names)), dtype=np.float32)])
-                self._scores[len(known) : len(known) + len(new)] = self.word_scores(new)
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-            sizes[k] = sum(map(len, words)) + len(words)
-            out[k] = -self._scores[[known[w] for w in words]].sum(axis=0, dtype=np.float64) / sizes[k]
-        return out, sizes
+                self._learn(list(new))
+            for k, chunks in enumerate(parts, start):
+                rows = np.fromiter(map(self._known.__getitem__, chunks), dtype=np.int64, count=len(chunks))
+                totals[k] = self._scores[rows].sum(axis=0)
+            start = stop
+        sizes = totals[:, -1].astype(np.int64)
+        return -totals[:, :-1] / np.maximum(sizes, 1)[:, None], sizes
 
     def identify(self, texts: list[str]) -> pd.DataFrame:
         """Language, its posterior score and whether the text is accepted as that language."""
@@ -238,7 +263,8 @@ def train(docs: DataFrame, max_texts: int = 1_000, order: int = 5) -> LanguageMo
     """
     usable = docs.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     chosen = bounded_sample(usable.select("doc_id", "lang"), "doc_id", max_texts, by="lang").select("doc_id").distinct()
-    sample = usable.join(F.broadcast(chosen), "doc_id")  # bounded by max_texts and the number of languages
+    # Bounded by max_texts and the number of languages; written once, as both steps below read it.
+    sample = cut_lineage(usable.join(F.broadcast(chosen), "doc_id"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
