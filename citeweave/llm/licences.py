@@ -60,13 +60,17 @@ SENTENCES = {
         "licensed under the gnu general public license version 3",
         "released under the gnu general public license version 3",
     ],
-    "gplModify": [
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
-        "free software foundation either version 3 of the license or at your option any later version"
-    ],
+    # The notice of the GNU licences is one sentence or several, by its punctuation.
+    "gplTerms": ["you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"],
+    "later2": ["either version 2 of the license or at your option any later version"],
+    "later3": ["either version 3 of the license or at your option any later version"],
     "gpl2Modify": [
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
-        "free software foundation either version 2 of the license or at your option any later version"
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation "
+        "either version 2 of the license or at your option any later version"
+    ],
+    "gplModify": [
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation "
+        "either version 3 of the license or at your option any later version"
     ],
     "mpl2": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
     "ccBy4": ["licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"],
@@ -87,7 +91,9 @@ RULES = [
     ("BSD-2-Clause", ["bsdGrant", "bsdSource", "bsdBinary"]),
     ("BSD-3-Clause", ["bsd3"]),
     ("GPL-3.0-or-later", ["gplModify"]),
+    ("GPL-3.0-or-later", ["gplTerms", "later3"]),
     ("GPL-2.0-or-later", ["gpl2Modify"]),
+    ("GPL-2.0-or-later", ["gplTerms", "later2"]),
     ("GPL-3.0-only", ["gpl3"]),
     ("GPL-2.0-only", ["gpl2"]),
     ("MPL-2.0", ["mpl2"]),
@@ -100,7 +106,8 @@ RULES = [
 
 # Every known sentence holds one of these words; a text without any needs no further look.
 SIGNS = "licen[sc]e|licensed|permission|redistribution|copyright|rights reserved"
-_SENTENCE_END = r"(?<=[.:;!?])\s+"
+# The "v." of a version number ends no sentence; the grant of the GNU notices starts one after any punctuation.
+_SENTENCE_END = r"(?<=[.:;!?])(?<!\b[vV]\.)\s+|\s(?=you can redistribute it)"
 
 
 def plain(sentence: Column) -> Column:

@@ -209,6 +209,31 @@ def test_licences(spark):
     assert found == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: ["Apache-2.0"], 4: ["GPL-3.0-only", "CC-BY-NC-4.0"], 5: [], 6: [], 7: []}
 
 
+GNU_NOTICE = """
+    This program is free software{0} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{1} either version {2} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+"""
+
+
+def _recognised(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in licences.recognise(docs).orderBy("doc_id").collect()]
+
+
+def test_notices_with_punctuation_inside(spark):
+    """The GNU and Mozilla notices as their licences word them, with colons, semicolons and "v. 2.0" inside."""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    marks = [(":", ",", 3), (";", ";", 2), (";", ",", 2), (",", ";", 3)]
+    found = _recognised(spark, [mozilla, *(GNU_NOTICE.format(*m) for m in marks)])
+    assert found == [["MPL-2.0"], *([f"GPL-{v}.0-or-later"] for _, _, v in marks)]
+
+
 def test_licences_run_without_python(spark, folder):
     plan = licences.document_licences(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
