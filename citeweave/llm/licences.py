@@ -50,8 +50,8 @@ SENTENCES = {
         "documentation and or other materials provided with the distribution"
     ],
     "bsdEndorse": [
-        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
-        "software without specific prior written permission"
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written "
+        "permission"
     ],
     "bsd3": ["licensed under the bsd 3 clause license", "released under the bsd 3 clause license"],
     "gpl2": ["this work is licensed under the gnu general public license version 2", "licensed under the gnu general public license version 2"],
@@ -106,8 +106,13 @@ RULES = [
 
 # Every known sentence holds one of these words; a text without any needs no further look.
 SIGNS = "licen[sc]e|licensed|permission|redistribution|copyright|rights reserved"
-# The "v." of a version number ends no sentence; the grant of the GNU notices starts one after any punctuation.
-_SENTENCE_END = r"(?<=[.:;!?])(?<!\b[vV]\.)\s+|\s(?=you can redistribute it)"
+# The "v." of a version number ends no sentence. A line without letters and digits, blank or not, ends one. So does
+# whatever precedes the opening words of a grant, as a title or copyright line has no full stop, and the name of an
+# organisation ("Inc.") inside the BSD clause on endorsement.
+_SENTENCE_END = (
+    r"(?<=[.:;!?])(?<!\b[vV]\.)\s+|\n[^\p{L}\p{N}\n]*(?=\n)|\n(?=[^\p{L}\p{N}\n]*(?:Permission|Redistribution and use) )"
+    r"|\s(?=you can redistribute it|nor the names of )"
+)
 
 
 def plain(sentence: Column) -> Column:
@@ -141,9 +146,9 @@ def _match(identifiers: Column, rules: list[tuple[str, list[str]]]) -> Column:
 def recognise(docs: DataFrame, sentences: dict[str, list[str]] | None = None, rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """``docs`` with ``licences``, the licences each text states; an empty list for null, empty and silent texts.
 
-    Sentences are read twice: once across line breaks, as in wrapped notices,
-    and once line by line, as where a notice follows a line without a full
-    stop.
+    Sentences are read twice: once across line breaks but not across blank
+    lines, as in wrapped notices, and once line by line, as where a notice
+    follows a line without a full stop.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     text = F.col("text")

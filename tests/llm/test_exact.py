@@ -234,6 +234,53 @@ def test_notices_with_punctuation_inside(spark):
     assert found == [["MPL-2.0"], *([f"GPL-{v}.0-or-later"] for _, _, v in marks)]
 
 
+MIT_FILE = """The MIT License (MIT)
+
+Copyright (c) 2020 Example Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+
+BSD_FILE = """BSD 3-Clause License
+
+Copyright (c) 2020, Example Authors
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_whole_licence_files(spark):
+    """Wrapped files with a title and a copyright line, also as comments, without blank lines and with a company's name."""
+    tight = MIT_FILE.replace("\n\n", "\n")
+    comment = "".join(f" * {line}\n" for line in BSD_FILE.splitlines())
+    company = BSD_FILE.replace("the copyright holder nor", "Example Inc. nor")
+    two = BSD_FILE[: BSD_FILE.index("3. Neither")]
+    found = _recognised(spark, [MIT_FILE, MIT_FILE.replace("\n", "\r\n"), tight, BSD_FILE, comment, company, two])
+    assert found == [["MIT"]] * 3 + [["BSD-3-Clause"]] * 3 + [["BSD-2-Clause"]]
+
+
 def test_licences_run_without_python(spark, folder):
     plan = licences.document_licences(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
