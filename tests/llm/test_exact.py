@@ -281,6 +281,56 @@ def test_whole_licence_files(spark):
     assert found == [["MIT"]] * 3 + [["BSD-3-Clause"]] * 3 + [["BSD-2-Clause"]]
 
 
+def test_short_statements(spark):
+    """Usual subjects, verbs, names and versions; statements that deny or leave open a licence give none."""
+    stated = {
+        "This software is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "The library is distributed under the terms of the Apache Licence, version 2.0.": ["Apache-2.0"],
+        "This program is released under the GNU GPL v3 or any later version.": ["GPL-3.0-or-later"],
+        "Distributed under GPLv2+.": ["GPL-2.0-or-later"],
+        "This file is available under version 2.1 of the GNU Lesser General Public License.": ["LGPL-2.1-only"],
+        "// SPDX-License-Identifier: AGPL-3.0-only": ["AGPL-3.0-only"],
+        "name: example\nLicense: ISC\nversion: 2": ["ISC"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License; additional terms may apply.": ["CC-BY-SA-4.0"],
+        "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at\nhttps://a/": ["EPL-2.0"],
+        "This software is not licensed under the MIT License.": [],
+        "This software is licensed under terms to be agreed.": [],
+    }
+    assert dict(zip(stated, _recognised(spark, list(stated)))) == stated
+
+
+def test_openings_and_notices_of_other_licences(spark):
+    lesser = GNU_NOTICE.replace("General", "Lesser General").replace("program", "library")
+    texts = {
+        lesser.format(";", ";", "2.1"): ["LGPL-2.1-or-later"],
+        GNU_NOTICE.replace("General", "Affero General").format(":", ",", 3): ["AGPL-3.0-or-later"],
+        "  The GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.\n" + GNU_NOTICE.format(":", ",", 3): ["GPL-3.0-only"],
+        """      "License" shall mean the terms and conditions for use, reproduction,
+      and distribution as defined by Sections 1 through 9 of this document.""": ["Apache-2.0"],
+        """ISC License
+
+Copyright (c) 2020 Example Authors
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""": ["ISC"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy": ["Unlicense"],
+        "Eclipse Public License - v 2.0\n\n    THE ACCOMPANYING PROGRAM IS PROVIDED": ["EPL-2.0"],
+    }
+    assert dict(zip(texts, _recognised(spark, list(texts)))) == texts
+
+
+def test_every_known_sentence_and_rule_is_reachable(spark):
+    """Each sentence finds its own identifier, and each identifier is part of a rule."""
+    forms = [(name, f"released {form}" if form.startswith("under ") else form) for name, known in licences.SENTENCES.items() for form in known]
+    assert len({form for _, form in forms}) == len(forms)
+    docs = spark.createDataFrame(forms, "name string, text string")
+    found = docs.select("name", "text", licences._identifiers(F.col("text"), licences._SENTENCE_END, licences.SENTENCES).alias("found"))
+    assert [tuple(r) for r in found.where("trim(found) != name").collect()] == []
+    assert {part for _, parts in licences.RULES for part in parts} == set(licences.SENTENCES)
+
+
 def test_licences_run_without_python(spark, folder):
     plan = licences.document_licences(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
