@@ -6,9 +6,10 @@ overlapping passages, longer than any item, and each passage is a query that
 retrieves all items scoring at least ``threshold`` of what the item's own text
 would score. Retrieval is block-max WAND: postings are cut into blocks with
 their largest weight, and items that cannot reach the threshold by those
-weights are skipped. A retrieved item counts as leaked once enough of its
-question and of its answer stand in the passage word for word, measured on
-runs of five words.
+weights are skipped. A retrieved item counts as leaked once enough of it,
+question and answer together, stands in the passage word for word, measured on
+runs of up to five words. Where answers are known as such, the passage must
+also hold the answer, but for a word.
 
 The index travels to the tasks. Its size is bounded: items are taken in groups
 of at most ``group_items``, with one pass over the texts per group.
@@ -38,9 +39,19 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(_SEPARATE).split()
 
 
-def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    """Runs of five words; all words as one run if there are fewer."""
-    return set(zip(*(words[k:] for k in range(SHINGLE)))) if len(words) >= SHINGLE else {tuple(words)} if words else set()
+def run_length(words: int) -> int:
+    """Length of the runs on which an item of so many words is compared.
+
+    One changed word breaks as many runs as they are long, so shorter items get
+    shorter runs, which keeps that below a fifth of them. Under eleven words, a
+    changed word makes another question, and runs stay long.
+    """
+    return min(SHINGLE, (words + 1) // 6) if words >= 11 else SHINGLE
+
+
+def shingles(words: list[bytes], size: int = SHINGLE) -> set[tuple[bytes, ...]]:
+    """Runs of ``size`` words; all words as one run if there are fewer."""
+    return set(zip(*(words[k:] for k in range(size)))) if len(words) >= size else {tuple(words)} if words else set()
 
 
 @dataclass
@@ -57,12 +68,18 @@ class Postings:
 class ItemIndex:
     """BM25 index over test items, each given as (id, question, answer). Weights are shares of the item's own score."""
 
-    def __init__(self, items: list[tuple], threshold: float = 0.5, overlap: float = 0.8, block: int = 32, k1: float = 1.2, b: float = 0.75) -> None:
-        self.threshold, self.overlap, self.block = threshold, overlap, block
+    def __init__(
+        self, items: list[tuple], threshold: float = 0.5, overlap: float = 0.8, need_answer: bool = True, block: int = 32, k1: float = 1.2, b: float = 0.75
+    ) -> None:
+        self.threshold, self.overlap, self.need_answer, self.block = threshold, overlap, need_answer, block
         texts = [(key, words_of(q), words_of(a)) for key, q, a in items]
         texts = [t for t in texts if len(t[1]) + len(t[2]) > 1]
         self.ids = [t[0] for t in texts]
-        self.parts = [(shingles(q), shingles(a)) for _, q, a in texts]
+        # The whole item, its question and its answer; short answers are compared by single words.
+        self.parts = [
+            (shingles(q + a, run_length(len(q + a))), shingles(q, run_length(len(q + a))), shingles(a, run_length(len(a)) if len(a) >= 11 else 1))
+            for _, q, a in texts
+        ]
         vocabulary = dict.fromkeys(w for _, q, a in texts for w in q + a)
         self.number = {w: k for k, w in enumerate(vocabulary)}
         counts = [Counter(self.pair_codes(q + a).tolist()) for _, q, a in texts]
@@ -178,8 +195,9 @@ class ItemIndex:
             there = None
             for item, score in self.retrieve(distinct.tolist()):
                 there = there or shingles_and_ends(words[start : start + size])
-                question, answer = (len(p & there) / len(p) if p else 1.0 for p in self.parts[item])
-                if min(question, answer) >= self.overlap and score > best.get(item, (0, 0.0))[1]:
+                whole, question, answer = (len(p & there) / len(p) if p else 1.0 for p in self.parts[item])
+                answered = not self.need_answer or answer >= self.overlap or len(self.parts[item][2] - there) <= 1
+                if whole >= self.overlap and answered and score > best.get(item, (0, 0.0))[1]:
                     best[item] = self.ids[item], score, question, answer
         return [best[k] for k in sorted(best)]
 
@@ -197,11 +215,15 @@ def item_groups(items: DataFrame, group_items: int) -> list[list[tuple]]:
     return [sorted((tuple(r) for r in rows.where(part == k).toLocalIterator()), key=repr) for k in range(groups)]
 
 
-def leaked_items(text: Column, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8, group_items: int = 20_000) -> Column:
+def leaked_items(
+    text: Column, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8, group_items: int = 20_000, need_answer: bool = True
+) -> Column:
     """The test items each text contains, as an array of (item_id, score, question_overlap, answer_overlap).
 
     Null and empty texts contain none; items of fewer than two words are never
-    found, and a missing question or answer needs no overlap.
+    found, and a missing answer needs no overlap. With ``need_answer=False``, a
+    text leaks an item by the share of the whole item alone, as suits answers
+    that are only guessed (see ``split_items``).
     """
     fields = ["item_id", "score", "question_overlap", "answer_overlap"]
 
@@ -212,7 +234,7 @@ def leaked_items(text: Column, items: DataFrame, threshold: float = 0.5, overlap
         )
         return made(text)["leaks"]
 
-    return reduce(lambda a, b: F.concat(a, b), [search(ItemIndex(group, threshold, overlap)) for group in item_groups(items, group_items)])
+    return reduce(lambda a, b: F.concat(a, b), [search(ItemIndex(group, threshold, overlap, need_answer)) for group in item_groups(items, group_items)])
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -236,4 +258,5 @@ def drop_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain."""
-    return leaks(spark.read.parquet(table_path(folder, "documents")), split_items(spark.read.parquet(table_path(folder, "benchmark"))))
+    items = split_items(spark.read.parquet(table_path(folder, "benchmark")))
+    return leaks(spark.read.parquet(table_path(folder, "documents")), items, need_answer=False)

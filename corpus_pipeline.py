@@ -35,7 +35,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     items = contamination.split_items(spark.read.parquet(table_path(folder, "benchmark")))
-    return contamination.drop_leaks(docs, items)
+    return contamination.drop_leaks(docs, items, need_answer=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -187,6 +187,26 @@ def test_leaks_need_question_and_answer(spark):
     assert contamination.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_one_changed_word_hides_no_leak(spark, folder):
+    """Every benchmark item is found with any one word replaced, and with enough of it before a missing last sentence."""
+    items = contamination.split_items(spark.read.parquet(table_path(folder, "benchmark"))).collect()
+    index = contamination.ItemIndex([tuple(r) for r in items], need_answer=False)
+    for r in items:
+        question, answer = contamination.words_of(r.question), contamination.words_of(r.answer)
+        words = [w.decode() for w in question + answer]
+        edits = [" ".join([*words[:k], "replaced", *words[k + 1 :]]) for k in range(len(words))] if len(words) >= 11 else []
+        if len(words) >= 11 and len(answer) < len(words) / 6:
+            edits.append(r.question)
+        assert all(r.item_id in {leak[0] for leak in index.leaks(text)} for text in edits)
+
+
+def test_known_answers_must_be_there_but_for_a_word():
+    question = " ".join(f"word{k}" for k in range(40))
+    index = contamination.ItemIndex([(1, question, "long white river")])
+    found = [bool(index.leaks(f"{question} {answer}")) for answer in ("long white river", "long grey river", "", "no idea")]
+    assert found == [True, True, False, False]
+
+
 def test_licences(spark):
     """Notices in one line, wrapped notices, precedence of longer rules, and silent texts."""
     wrapped = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:"
