@@ -27,15 +27,15 @@ _RECORD = "urn:capture:"
 
 
 def find_revisits(captures: DataFrame, least_bytes: int = 1_000) -> DataFrame:
-    """page_id and ``original`` of every capture whose payload equals that of one with a larger page_id.
+    """page_id, payload_digest and ``original`` of every capture whose payload equals that of one with a larger page_id.
 
     ``captures``: page_id, payload_digest, payload_bytes. Payloads below
-    ``least_bytes`` are never revisits. Captures with the same page_id stand
-    or fall together.
+    ``least_bytes`` are never revisits. A page_id may occur with several
+    payloads, so only both columns together name a capture.
     """
     headers = captures.select("page_id", "payload_digest", "payload_bytes").where(F.col("payload_bytes") >= least_bytes).drop("payload_bytes")
     originals = headers.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return headers.join(originals, "payload_digest").where("page_id < original").select("page_id", "original").distinct()
+    return headers.join(originals, "payload_digest").where("page_id < original").select("page_id", "payload_digest", "original").distinct()
 
 
 def _field(name: str, value: Column) -> Column:
@@ -76,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1_000) -> Non
         F.when(known, F.col("payload").cast("string")).otherwise(""),
         F.lit(_EOL),
     )
-    captures.join(revisits, "page_id", "left").select(record.alias("record")).write.option("lineSep", _EOL).text(path, compression="gzip")
+    captures.join(revisits, ["page_id", "payload_digest"], "left").select(record.alias("record")).write.option("lineSep", _EOL).text(path, compression="gzip")
 
 
 def _parse(record: bytes) -> tuple | None:

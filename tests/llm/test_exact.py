@@ -42,6 +42,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_archives_keep_every_payload_of_a_page_id(spark, tmp_path):
+    """A page captured twice, once as a copy of another page, keeps its own payload."""
+    shared, own = "a" * 2_000, "b" * 2_000
+    pages = spark.createDataFrame([(1, "http://a/", shared), (1, "http://a/", own), (2, "http://b/", shared)], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    records = warc.read_archives(spark, str(tmp_path / "archives")).collect()
+    assert sorted((r.record_id, r.record_type, bytes(r.payload).decode()) for r in records) == [
+        ("urn:capture:1", "response", own),
+        ("urn:capture:1", "revisit", ""),
+        ("urn:capture:2", "response", shared),
+    ]
+
+
 def _components(marks, distance):
     """Smallest doc_id reachable over fingerprints within ``distance`` bits, by comparing all of them."""
     bits = np.array(sorted(set(marks.values())), dtype=np.uint64)
