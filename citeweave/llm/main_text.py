@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,11 +126,18 @@ def _hinted(name: str, attributes: str) -> bool:
 
 
 def blocks_of(page: str) -> list[Block]:
-    """Text blocks of a page in order, without empty ones. Broken markup ends where the page does."""
+    """Text blocks of a page in order, without empty ones. Broken markup ends where the page does.
+
+    Some sites put the whole page into one form. A form is therefore chrome
+    only if it holds neither an article or main element nor most of the words
+    outside chrome, which shows at the end of the page. Until then, its blocks
+    have a negative region that tells the form.
+    """
     found: list[Block] = []
     open_: list[tuple[str, int]] = []  # containers, each with the region inside it
     text: list[str] = []
     linked: list[str] = []
+    forms: list[bool] = []  # whether each holds an article or main element
     in_link = heading = False
     at, end = 0, len(page)
 
@@ -180,15 +188,28 @@ def blocks_of(page: str) -> list[Block]:
             continue
         region = open_[-1][1] if open_ else REGIONS["plain"]
         inside = region
-        if name in CHROME or name == "header" and region != REGIONS["article"] or _hinted(name, attributes):
+        if name == "form" and region != REGIONS["chrome"] and not _hinted(name, attributes):
+            forms.append(False)
+            inside = -len(forms)
+        elif name in CHROME or name == "header" and region != REGIONS["article"] or _hinted(name, attributes):
             inside = REGIONS["chrome"]
         elif name in ("article", "main") and region != REGIONS["chrome"]:
             inside = REGIONS["article"]
+            if region < 0:
+                forms[-region - 1] = True
         if inside != region or name in BLOCKS and name not in ("p", "li") and not name.startswith("h"):
             if inside != region:
                 close()
             open_.append((name, inside))
     close()
+    if forms:
+        words = Counter()
+        for b in found:
+            words[b.region] += b.words
+        most = (words.total() - words[REGIONS["chrome"]]) / 2
+        for b in found:
+            if b.region < 0:
+                b.region = REGIONS["plain" if forms[-b.region - 1] or words[b.region] > most else "chrome"]
     return found
 
 
