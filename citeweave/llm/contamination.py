@@ -12,14 +12,14 @@ runs of up to five words. Where answers are known as such, the passage must
 also hold the answer, but for a word.
 
 The index travels to the tasks. Its size is bounded: items are taken in groups
-of at most ``group_items``, with one pass over the texts per group.
+of about ``group_items``, with one pass over the texts per group.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.llm.columns import text_function
-from citeweave.session import table_path
+from citeweave.session import new_output_dir, table_path
 
 SHINGLE = 5
 _SEPARATE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -207,34 +207,33 @@ def shingles_and_ends(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {run for n in range(1, SHINGLE + 1) for run in zip(*(words[k:] for k in range(n)))}
 
 
-def item_groups(items: DataFrame, group_items: int) -> list[list[tuple]]:
-    """Test items (item_id, question, answer) in groups of bounded size."""
+def item_groups(items: DataFrame, group_items: int) -> tuple[int, Iterator[list[tuple]]]:
+    """Number of groups of about ``group_items`` test items (item_id, question, answer), and the groups, each fetched when its turn comes."""
     rows = items.select("item_id", "question", "answer").where("item_id IS NOT NULL").distinct()
     groups = -(-rows.count() // group_items) or 1
     part = F.pmod(F.xxhash64("item_id"), F.lit(groups))
-    return [sorted((tuple(r) for r in rows.where(part == k).toLocalIterator()), key=repr) for k in range(groups)]
+    return groups, (sorted((tuple(r) for r in rows.where(part == k).toLocalIterator()), key=repr) for k in range(groups))
 
 
-def leaked_items(
-    text: Column, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8, group_items: int = 20_000, need_answer: bool = True
-) -> Column:
-    """The test items each text contains, as an array of (item_id, score, question_overlap, answer_overlap).
-
-    Null and empty texts contain none; items of fewer than two words are never
-    found, and a missing answer needs no overlap. With ``need_answer=False``, a
-    text leaks an item by the share of the whole item alone, as suits answers
-    that are only guessed (see ``split_items``).
-    """
+def leaked_items(text: Column, index: ItemIndex) -> Column:
+    """The items of ``index`` that each text contains, as an array of (item_id, score, question_overlap, answer_overlap)."""
     fields = ["item_id", "score", "question_overlap", "answer_overlap"]
+    made = text_function(
+        lambda texts: pd.DataFrame({"leaks": [[dict(zip(fields, leak)) for leak in index.leaks(t)] for t in texts]}),
+        "leaks array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>",
+    )
+    return made(text)["leaks"]
 
-    def search(index: ItemIndex) -> Column:
-        made = text_function(
-            lambda texts: pd.DataFrame({"leaks": [[dict(zip(fields, leak)) for leak in index.leaks(t)] for t in texts]}),
-            "leaks array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>",
-        )
-        return made(text)["leaks"]
 
-    return reduce(lambda a, b: F.concat(a, b), [search(ItemIndex(group, threshold, overlap, need_answer)) for group in item_groups(items, group_items)])
+def _group_by_group(docs: DataFrame, items: DataFrame, group_items: int, find: Callable[[Column], DataFrame], options: dict) -> DataFrame:
+    """Rows that ``find`` makes of the leaks of each group. Those of several groups are written before the next group is loaded."""
+    groups, parts = item_groups(items, group_items)
+    if groups == 1:
+        return find(leaked_items(F.col("text"), ItemIndex(next(parts), **options)))
+    path = new_output_dir(docs.sparkSession, "leaks")
+    for part in parts:
+        find(leaked_items(F.col("text"), ItemIndex(part, **options))).write.mode("append").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -246,14 +245,27 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """One row per document and leaked item: doc_id, item_id, score, question_overlap, answer_overlap."""
-    return docs.select("doc_id", leaked_items(F.col("text"), items, **options).alias("leaks")).selectExpr("doc_id", "inline(leaks)")
+def leaks(docs: DataFrame, items: DataFrame, group_items: int = 20_000, **options) -> DataFrame:
+    """One row per document and leaked item: doc_id, item_id, score, question_overlap, answer_overlap.
 
-
-def drop_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that contain a test item."""
-    return docs.where(F.size(leaked_items(F.col("text"), items, **options)) == 0)
+    Null and empty texts contain none; items of fewer than two words are never
+    found, and a missing answer needs no overlap. With ``need_answer=False``, a
+    text leaks an item by the share of the whole item alone, as suits answers
+    that are only guessed (see ``split_items``). Other options are those of
+    ``ItemIndex``.
+    """
+    return _group_by_group(docs, items, group_items, lambda found: docs.select("doc_id", found.alias("leaks")).selectExpr("doc_id", "inline(leaks)"), options)
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, group_items: int = 20_000, **options) -> DataFrame:
+    """``docs`` without the documents that contain a test item; options as for ``leaks``."""
+    groups, parts = item_groups(items, group_items)
+    if groups == 1:
+        return docs.where(F.size(leaked_items(F.col("text"), ItemIndex(next(parts), **options))) == 0)
+    # Equal texts leak the same items, so a digest of the text tells which rows to drop.
+    digest = F.sha2("text", 256)
+    leaked = _group_by_group(docs, items, group_items, lambda found: docs.where(F.size(found) > 0).select(digest.alias("leaked_text")), options)
+    return docs.join(leaked.distinct(), digest == F.col("leaked_text"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,6 +213,17 @@ def test_one_changed_word_hides_no_leak(spark, folder):
         assert all(r.item_id in {leak[0] for leak in index.leaks(text)} for text in edits)
 
 
+def test_groups_of_items_are_loaded_one_by_one(spark):
+    """Groups are fetched in turn and together give all leaks."""
+    items = spark.createDataFrame([(k, " ".join(f"w{k}x{n}" for n in range(12)), "") for k in range(12)], "item_id long, question string, answer string")
+    docs = items.selectExpr("item_id AS doc_id", "IF(item_id < 9, question, 'nothing of it') AS text")
+    groups, parts = contamination.item_groups(items, 3)
+    assert groups == 4 and iter(parts) is parts and sum(map(len, parts)) == 12
+    found = contamination.leaks(docs, items, group_items=3).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(9)]
+    assert sorted(r.doc_id for r in contamination.drop_leaks(docs, items, group_items=3).collect()) == [9, 10, 11]
+
+
 def test_known_answers_must_be_there_but_for_a_word():
     question = " ".join(f"word{k}" for k in range(40))
     index = contamination.ItemIndex([(1, question, "long white river")])
