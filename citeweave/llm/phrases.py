@@ -10,17 +10,24 @@ the prefix with one more word. The entry of the empty word is the prefix total.
 The largest entries above a phrase tell whether a longer phrase covers it. A
 part of a phrase is at least as frequent as the phrase, so entries below the
 wanted frequency can go as soon as the stripes are merged.
+
+Longer phrases are counted after shorter ones, and only where both of their
+shorter halves are frequent. Tasks know those from a bitmap of fixed size, in
+which a rare phrase may pass for a frequent one but never the other way round.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +37,8 @@ _BREAK = b"\xff"  # never part of UTF-8 text
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Capitals become small, and whatever ends a piece becomes the same byte.
 _PLAIN = bytes(_BREAK[0] if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Room for frequent phrases in the bitmap that all tasks hold, 8 MB.
+KNOWN_BITS = 1 << 26
 _STRIPE = "lang string, prefix string, next string, counts array<long>"
 
 
@@ -39,43 +48,54 @@ def word_codes(text: bytes, codes: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(codes.__getitem__, words), dtype=np.int64, count=len(words))
 
 
-def count_stripes(lang: str, words: np.ndarray, vocabulary: pa.Array, longest: int) -> Iterator[pa.RecordBatch]:
-    """One stripe per prefix of up to ``longest - 1`` words, and the total of every word as the entry of the empty word."""
+def _runs(values: np.ndarray, length: int) -> list[np.ndarray]:
+    """The values at each place, at the next one and so on, ``length`` times."""
+    return [values[k : max(0, len(values) - length + 1) + k] for k in range(length)]
+
+
+def count_stripes(lang: str, words: np.ndarray, vocabulary: pa.Array, length: int, known: np.ndarray | None, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One stripe per prefix, for phrases of ``length`` words whose shorter halves are ``known``.
+
+    Pairs come with the total of every word, as the entry of the empty word.
+    """
 
     def batch(prefixes: pa.Array, following: pa.Array, counts: pa.Array) -> pa.RecordBatch:
         names = pa.array([lang], pa.string()).take(pa.array(np.zeros(len(prefixes), dtype=np.int64)))
         return pa.RecordBatch.from_arrays([names, prefixes, following, counts], ["lang", "prefix", "next", "counts"])
 
     size = len(vocabulary)
-    total = np.bincount(words, minlength=size)
-    used = np.flatnonzero(total[1:]) + 1
-    ones = pa.array(np.arange(len(used) + 1, dtype=np.int32))
-    yield batch(vocabulary.take(pa.array(used)), pa.array([""] * len(used), pa.string()), pa.ListArray.from_arrays(ones, pa.array(total[used])))
-
-    phrases, rank = vocabulary, np.where(words > 0, words, -1)  # which phrase starts at each place
-    for length in range(1, longest):
-        following = words[length:]
-        rank = rank[: len(following)]
-        there = (rank >= 0) & (following > 0)
-        pairs, place, counts = np.unique(rank[there] * size + following[there], return_inverse=True, return_counts=True)
-        if not len(pairs):
-            return
-        prefix, word = pairs // size, pairs % size
-        first = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
-        bounds = pa.array(np.append(first, len(pairs)).astype(np.int32))
-        following_words = vocabulary.take(pa.array(word))
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, following_words), " ")
-        yield batch(phrases.take(pa.array(prefix[first])), joined, pa.ListArray.from_arrays(bounds, pa.array(counts)))
-        if length + 1 < longest:
-            phrases = pc.binary_join_element_wise(phrases.take(pa.array(prefix)), following_words, " ")
-            rank = np.full(len(there), -1, dtype=np.int64)
-            rank[np.flatnonzero(there)] = place.ravel()
-
-
-def stripes(docs: DataFrame, longest: int = 3, buffer_words: int = 2_000_000) -> DataFrame:
+    if length == 2:
+        total = np.bincount(words, minlength=size)
+        used = np.flatnonzero(total[1:]) + 1
+        ones = pa.array(np.arange(len(used) + 1, dtype=np.int32))
+        yield batch(vocabulary.take(pa.array(used)), pa.array([""] * len(used), pa.string()), pa.ListArray.from_arrays(ones, pa.array(total[used])))
+
+    places = np.flatnonzero(np.logical_and.reduce([w > 0 for w in _runs(words, length)]))
+    if known is not None:
+        bits = np.bitwise_xor.reduce([_bit(hashes[w], k) for k, w in enumerate(_runs(words, length - 1))])
+        frequent = (known[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
+        places = places[frequent[places] & frequent[places + 1]]
+    if not len(places):
+        return
+    prefix, phrases = words[places], vocabulary
+    for k in range(1, length):
+        pairs, place, counts = np.unique(prefix * size + words[places + k], return_inverse=True, return_counts=True)
+        if k < length - 1:
+            phrases = pc.binary_join_element_wise(phrases.take(pa.array(pairs // size)), vocabulary.take(pa.array(pairs % size)), " ")
+            prefix = place.ravel()
+    prefix, word = pairs // size, pairs % size
+    first = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
+    bounds = pa.array(np.append(first, len(pairs)).astype(np.int32))
+    following = pc.binary_join(pa.ListArray.from_arrays(bounds, vocabulary.take(pa.array(word))), " ")
+    yield batch(phrases.take(pa.array(prefix[first])), following, pa.ListArray.from_arrays(bounds, pa.array(counts)))
+
+
+def stripes(docs: DataFrame, length: int, known: Broadcast | None = None, buffer_words: int = 2_000_000) -> DataFrame:
     """lang, prefix, next (the following words, joined by spaces) and their counts, many rows per prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = None if known is None else np.frombuffer(known.value, dtype=np.uint8)
+
         def fresh() -> tuple[dict[bytes, int], dict[str, list[np.ndarray]], int]:
             codes: dict[bytes, int] = defaultdict(count().__next__)
             codes[_BREAK]  # takes number 0
@@ -83,8 +103,9 @@ def stripes(docs: DataFrame, longest: int = 3, buffer_words: int = 2_000_000) ->
 
         def flush() -> Iterator[pa.RecordBatch]:
             vocabulary = pa.array([b"", *list(codes)[1:]], pa.binary()).cast(pa.string())
+            hashes = np.array([] if known is None else [xxhash.xxh64_intdigest(w, 42) for w in codes], dtype=np.uint64)
             for lang, parts in held.items():
-                for made in count_stripes(lang, np.concatenate(parts), vocabulary, longest):
+                for made in count_stripes(lang, np.concatenate(parts), vocabulary, length, frequent, hashes):
                     for start in range(0, len(made), 20_000):
                         yield made.slice(start, 20_000)
 
@@ -104,9 +125,9 @@ def stripes(docs: DataFrame, longest: int = 3, buffer_words: int = 2_000_000) ->
     return texts.mapInArrow(run, _STRIPE)
 
 
-def phrase_counts(docs: DataFrame, min_count: int = 10, longest: int = 3) -> DataFrame:
-    """lang, phrase, words (their number) and ``a`` (occurrences): every word, and each longer phrase with at least ``min_count``."""
-    entries = stripes(docs, longest).repartition("lang", "prefix").select(
+def _merged(parts: DataFrame, min_count: int) -> DataFrame:
+    """lang, phrase, words and ``a``, from the stripes of all tasks; of longer phrases the frequent ones."""
+    entries = parts.repartition("lang", "prefix").select(
         "lang", "prefix", F.explode(F.arrays_zip(F.split("next", " ").alias("next"), F.col("counts").alias("count"))).alias("e")
     ).select("lang", "prefix", "e.next", "e.count")
     # The rows of a prefix lie together already, so this adds up the stripes without another shuffle.
@@ -115,6 +136,32 @@ def phrase_counts(docs: DataFrame, min_count: int = 10, longest: int = 3) -> Dat
     return merged.select("lang", phrase.alias("phrase"), "a").withColumn("words", F.size(F.split("phrase", " ")))
 
 
+def _bit(hashes: np.ndarray, place: int) -> np.ndarray:
+    """What the word at a place of a phrase adds to the phrase's number in the bitmap."""
+    return ((hashes >> np.uint64(7 * place)) & np.uint64(KNOWN_BITS - 1)).astype(np.int64)
+
+
+def _known(phrases: DataFrame, length: int) -> Broadcast:
+    """The bitmap of phrases with ``length`` words, KNOWN_BITS / 8 bytes whatever their number."""
+    words = F.split("phrase", " ")
+    number = reduce(Column.bitwiseXOR, [F.shiftrightunsigned(F.xxhash64(F.get(words, F.lit(k))), 7 * k).bitwiseAND(F.lit(KNOWN_BITS - 1)) for k in range(length)])
+    bits = phrases.where(F.col("words") == length).select((number + 1).alias("n"))  # the bitmap functions count from 1
+    parts = bits.groupBy(F.bitmap_bucket_number("n").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits")).collect()
+    size = 4_096  # bytes in a part
+    known = bytearray(KNOWN_BITS // 8)
+    for r in parts:
+        known[(r.part - 1) * size : r.part * size] = r.bits
+    return phrases.sparkSession.sparkContext.broadcast(bytes(known))
+
+
+def phrase_counts(docs: DataFrame, min_count: int = 10, longest: int = 3) -> DataFrame:
+    """lang, phrase, words (their number) and ``a`` (occurrences): every word, and each longer phrase with at least ``min_count``."""
+    counts = cut_lineage(_merged(stripes(docs, 2), min_count))
+    for length in range(3, longest + 1):
+        counts = counts.unionByName(cut_lineage(_merged(stripes(docs, length, _known(counts, length - 1)), min_count)))
+    return counts
+
+
 def _score(a: str, left: str, right: str) -> Column:
     """floor(1000000 * a * a / (left * right)), exact beyond 64 bits."""
     return F.expr(f"(1000000BD * cast({a} as decimal(15, 0)) * cast({a} as decimal(15, 0))) div (cast({left} as decimal(15, 0)) * cast({right} as decimal(15, 0)))")
@@ -135,7 +182,7 @@ def collocations(docs: DataFrame, min_count: int = 10, longest: int = 3, covered
     count each time, and other columns are ignored. Ties are broken by
     frequency, then by the phrase's bytes.
     """
-    counts = cut_lineage(phrase_counts(docs, min_count, longest))
+    counts = phrase_counts(docs, min_count, longest)
     frequent = counts.where(F.col("a") >= min_count)
     phrases = frequent.where("words > 1")
 

@@ -54,7 +54,7 @@ def test_odd_texts_and_small_buffers(spark, monkeypatch):
     expected = set(_plain(rows))
     assert expected and {tuple(r) for r in phrases.collocations(docs).collect()} == expected
     stripes = phrases.stripes
-    monkeypatch.setattr(phrases, "stripes", lambda d, longest: stripes(d, longest, buffer_words=5))
+    monkeypatch.setattr(phrases, "stripes", lambda d, length, known=None: stripes(d, length, known, buffer_words=5))
     assert {tuple(r) for r in phrases.collocations(docs).collect()} == expected
     assert phrases.collocations(docs.limit(0)).collect() == []
 
