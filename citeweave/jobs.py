@@ -452,9 +452,9 @@ def write_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Append the loaded current versions whose id is not stored yet, as a new table version."""
-    candidates = load.current_rows(_feed(spark, folder))
-    decided, appended = store.append_rows(candidates, _store(spark, folder))
     out = new_output_dir(spark, "append_rows")
+    candidates = load.write_table(load.current_rows(_feed(spark, folder)), f"{out}/candidates")
+    decided, appended = store.append_rows(candidates, _store(spark, folder))
     decided = decided.select("id", "version", "title", "appended")
     decided.write.parquet(f"{out}/decisions")
     stored = _store(spark, folder)
@@ -486,8 +486,7 @@ def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
     and the listed PMIDs that matched no arrival. Returns id, version, file.
     """
     out = new_output_dir(spark, "apply_deletions")
-    current, unmatched = updates.apply_deletions(_feed(spark, folder), {"mc": F.col("mc"), "pd": F.col("pd")})
-    current = load.write_table(current, f"{out}/current")
+    current, unmatched = updates.apply_deletions(_feed(spark, folder), out)
     load.write_tables(load.child_tables(current), out)
     load.write_table(unmatched, f"{out}/unmatched_deletions")
     return current.select("id", "version", "file_name")
@@ -504,9 +503,7 @@ def load_updates(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = new_output_dir(spark, "load_updates")
     store = _store(spark, folder)
-    chosen, marks = updates.update_batch(_feed(spark, folder), {"mc": F.col("mc"), "pd": F.col("pd")})
-    chosen = load.write_table(chosen, f"{out}/batch")
-    marks = load.write_table(marks, f"{out}/deletion_marks")
+    chosen, marks = updates.update_batch(_feed(spark, folder), out)
     rows, missing = updates.merge_updates(store, chosen.select("id", "version", "file_name", *load.article_columns()), marks)
     load.write_table(missing, f"{out}/missing_deleted_ids")
     table = load.write_table(rows, f"{out}/article_store")

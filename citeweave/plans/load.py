@@ -27,7 +27,7 @@ from citeweave.operators.citations import current_articles, source_lineage
 from citeweave.operators.versions import choose_current
 from citeweave.plans.tables import declared
 from citeweave.session import cut_lineage
-from citeweave.sources.feed import ARTICLE, BOOK_ARTICLE, invalid_reason, parse_elements, valid_citations
+from citeweave.sources.feed import ARTICLE, BOOK_ARTICLE, DELETION, invalid_reason, parse_elements
 from citeweave.sources.files import read_feed_folder
 
 # Width of one id range partition of the article table.
@@ -115,14 +115,55 @@ def element_counts(elements: DataFrame) -> DataFrame:
 
 
 def stage(records: DataFrame, path: str) -> DataFrame:
-    """Parse every element once and write the parsed rows; raw XML is kept only for invalid ones."""
-    e = parse_elements(records, keep_raw=True)
-    e = e.withColumn("reason", invalid_reason()).withColumn(
-        "record_xml", F.when(F.col("reason").isNotNull(), F.col("record_xml"))
-    )
+    """Parse every element once and write the parsed rows, each with a ``row_id`` of its own.
+
+    Citations get their ``reason`` to be left out, or their typed ``id`` and
+    ``version``. Raw XML is kept for invalid citations and deletion notices only.
+    """
+    e = parse_elements(records, keep_raw=True).withColumn("reason", invalid_reason())
+    usable = (F.col("element") == ARTICLE) & F.col("reason").isNull()
+    e = e.withColumns({
+        "record_xml": F.when(F.col("reason").isNotNull() | (F.col("element") == DELETION), F.col("record_xml")),
+        "row_id": F.monotonically_increasing_id(),
+        "id": F.when(usable, F.col("pmid_text").try_cast("bigint")),
+        "version": F.when(usable, F.coalesce(unsigned(F.col("version_text"), as_type="int"), F.lit(0))),
+    })
     return _write(e, path)
 
 
+def staged_citations(staged: DataFrame) -> DataFrame:
+    """The loadable citations of a staged feed, all versions."""
+    return staged.where(F.col("id").isNotNull()).select("id", "version", "file_name", "record_no", "row_id", "mc", "pd")
+
+
+# Superseded records go to every task while there are no more of them than this, at eight bytes each.
+BROADCAST_SUPERSEDED = 4_000_000
+
+
+def current_records(staged: DataFrame, path: str, marks: DataFrame | None = None, broadcast_rows: int = BROADCAST_SUPERSEDED) -> DataFrame:
+    """The current version of every article of a staged feed, as parsed citations.
+
+    Versions are chosen on keys alone, and the choice is written to ``path``.
+    The records that lost, few as a rule, are then left out where they lie, so
+    that no citation is shuffled or stored again. ``marks`` are deletions to
+    apply first (see :func:`citeweave.plans.updates.deletion_marks`).
+    """
+    keys = staged.where(F.col("id").isNotNull()).select("id", "version", "file_name", "record_no", "row_id")
+    left = keys if marks is None else without_deleted(keys, marks)
+    kept = _write(choose_current(left, {"row_id": F.col("row_id")}), f"{path}/kept")
+    lost = _write(keys.select("row_id").join(kept.select("row_id"), "row_id", "left_anti"), f"{path}/superseded")
+    if lost.count() <= broadcast_rows:
+        lost = F.broadcast(lost)
+    return staged_citations(staged).join(lost, "row_id", "left_anti")
+
+
+def without_deleted(valid: DataFrame, marks: DataFrame) -> DataFrame:
+    """Drop every arrival of a deleted PMID in files up to and including the last file that deletes it."""
+    joined = valid.join(marks.select("id", "deleted_through"), "id", "left")
+    keep = F.col("deleted_through").isNull() | (F.col("file_name") > F.col("deleted_through"))
+    return joined.where(keep).drop("deleted_through")
+
+
 def split_quarantine(records: DataFrame, staged_path: str) -> tuple[DataFrame, DataFrame]:
     """Parse every citation once into ``staged_path``: ``(quarantined, valid)``.
 
@@ -130,12 +171,13 @@ def split_quarantine(records: DataFrame, staged_path: str) -> tuple[DataFrame, D
     unloadable PubmedArticle; ``valid`` the loadable ones with ``id``,
     ``version`` and the parsed citation, ready for version choice.
     """
-    staged = stage(records, staged_path).where(F.col("element") == ARTICLE)
-    quarantined = staged.where(F.col("reason").isNotNull()).select(
-        "file_name", "record_no", "reason", F.col("record_xml").alias("raw")
-    )
-    valid = valid_citations(staged).drop("record_xml", "reason", "deletion_pmids")
-    return quarantined, valid
+    staged = stage(records, staged_path)
+    return quarantine(staged), staged_citations(staged)
+
+
+def quarantine(staged: DataFrame) -> DataFrame:
+    """The unloadable citations of a staged feed, with the reason and their raw XML."""
+    return staged.where(F.col("reason").isNotNull()).select("file_name", "record_no", "reason", F.col("record_xml").alias("raw"))
 
 
 def child_tables(current: DataFrame) -> dict[str, DataFrame]:
@@ -187,24 +229,23 @@ def load_feed(records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
     The feed is parsed once into a staged table. Everything else derives from
     it in two waves of concurrent jobs: the quarantine, per-file counts,
-    journals, source files and current versions; then the article table and
-    every entity, link and child table of the current versions.
+    journals and source files beside the choice of versions; then the article
+    table and every entity, link and child table of the current versions.
     """
     staged = stage(records, f"{out_dir}/staged")
-    valid = valid_citations(staged.where(F.col("element") == ARTICLE))
-    first = write_tables(
-        {
-            "quarantine": staged.where(F.col("reason").isNotNull()).select(
-                "file_name", "record_no", "reason", F.col("record_xml").alias("raw")
-            ),
-            "load_statistics": element_counts(staged),
-            "journals": declared(entities.journal_dimension(valid), "journals"),
-            "source_files": declared(source_lineage(staged), "source_files"),
-            "current": choose_current(valid, {"mc": F.col("mc"), "pd": F.col("pd")}),
-        },
-        out_dir,
-    )
-    current = first["current"]
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        chosen = pool.submit(current_records, staged, f"{out_dir}/versions")
+        first = write_tables(
+            {
+                "quarantine": quarantine(staged),
+                "load_statistics": element_counts(staged),
+                "journals": declared(entities.journal_dimension(staged_citations(staged)), "journals"),
+                "source_files": declared(source_lineage(staged), "source_files"),
+            },
+            out_dir,
+        )
+        current = chosen.result()
+    first["current"] = current
     articles = current.select("id", "version", *article_columns(), F.col("file_name").alias("source_file"), F.current_timestamp().alias("loaded_at"))
     written = dict(first)
     with ThreadPoolExecutor(max_workers=1) as pool:
