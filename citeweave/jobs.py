@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.keys import id_collisions
-from citeweave.operators import analytics, children, citations, entities, graph, store
+from citeweave.operators import analytics, children, citations, entities, graph, search, store
 from citeweave.operators.citations import current_articles
 from citeweave.operators.children import current_with
-from citeweave.plans import export, load, tables, updates
+from citeweave.plans import export, load, ranges, tables, updates
 from citeweave.session import cut_lineage, new_output_dir
 from citeweave.sources.feed import parse_citations, read_feed, read_table, valid_citations
 
@@ -369,6 +369,16 @@ def match_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.match_vocabulary(_feed(spark, folder), read_table(spark, folder, "mesh_vocab"))
 
 
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-text index over titles and abstracts, written in order of its terms."""
+    return search.write_index(search.search_index(_feed(spark, folder)), f"{new_output_dir(spark, 'search_index')}/index")
+
+
+def descriptor_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary descriptors that titles and abstracts mention, by name or synonym."""
+    return search.descriptor_mentions(_feed(spark, folder), read_table(spark, folder, "mesh_vocab"))
+
+
 # ---------------------------------------------------------------- the stored article table
 
 
@@ -514,6 +524,16 @@ def load_updates(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("id", "version", "title", "source_file", "changed")
 
 
+def refresh_ranges(spark: SparkSession, folder: str, width: int = 1_000) -> DataFrame:
+    """Keep the stored articles in ranges of ``width`` ids, apply the delete requests, then the feed.
+
+    Returns the rows of each range after every step, and whether the step rewrote it.
+    """
+    table = ranges.create(updates.stored_current(_store(spark, folder)), f"{new_output_dir(spark, 'refresh_ranges')}/articles", width)
+    left, _ = ranges.delete_keys(table, store.deleted_keys(_requests(spark, folder)))
+    return ranges.range_sizes([table, left, ranges.upsert_articles(left, _feed(spark, folder))])
+
+
 def maintain_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the baseline files, apply the update files to every table, and count each article's link and child rows."""
     out = new_output_dir(spark, "maintain_tables")
