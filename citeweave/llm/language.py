@@ -15,12 +15,12 @@ between white space, and a text costs a lookup per word.
 from __future__ import annotations
 
 import pickle
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +28,18 @@ from citeweave.llm.columns import bounded_sample, fold, text_function
 from citeweave.session import cut_lineage, table_path
 
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _START, _END = 2, 3  # code points that no word holds
-# Longer runs of letters are scored in pieces of this many characters, so a batch of words stays small.
-_PIECE = 40
+# Characters scored at a time. Longer words run on from one batch to the next.
+_WINDOW = 1_000_000
 # Characters of text whose new words are scored together.
 _BATCH = 1_000_000
 
 
 def words_of(text: str) -> list[str]:
     """Lower-case runs of letters."""
-    words = _WORD.findall(text.lower())
-    if len(max(words, key=len, default="")) > _PIECE:
-        words = [w[k : k + _PIECE] for w in words for k in range(0, len(w), _PIECE)]
-    return words
+    return _WORD.findall(text.lower())
 
 
 def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +131,20 @@ class LanguageModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
         codes, at = _characters(words)
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
+        word = np.repeat(np.arange(len(words)), sizes)
+        out = np.zeros((len(words), len(self.names)))
+        for start in range(0, len(codes), _WINDOW):
+            before = min(start, len(self.orders))  # what a character's context may reach back to
+            window = slice(start - before, start + _WINDOW)
+            scores = self._character_scores(codes[window], at[window])[before:]
+            own = word[start : start + _WINDOW]
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            out[own[first]] += np.add.reduceat(scores, first, axis=0)
+        return out
+
+    def _character_scores(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-probability of each character after those before it in its word; 0 for the start sign."""
         todo = np.flatnonzero(at >= 1)
         total = np.zeros((len(codes), len(self.names)))
         longest = len(self.orders)
@@ -155,8 +166,7 @@ class LanguageModel:
             spot = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
             total[missed] += np.where((contexts[spot] == context)[:, None], rest[spot], 0.0)
             todo = np.concatenate([todo[~able], missed])
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
-        return np.add.reduceat(total, np.cumsum(sizes) - sizes, axis=0)
+        return total
 
     def _learn(self, chunks: list[str]) -> None:
         """Remember the log-probability of each chunk's words in each language and, in the last column, their size."""
@@ -198,7 +208,7 @@ class LanguageModel:
         return -totals[:, :-1] / np.maximum(sizes, 1)[:, None], sizes
 
     def identify(self, texts: list[str]) -> pd.DataFrame:
-        """Language, its posterior score and whether the text is accepted as that language."""
+        """Language, its posterior score and whether the text is accepted as that language. Equal scores go to the first name."""
         if not self.names:
             return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "accepted": False}, index=range(len(texts)))
         h, sizes = self.cross_entropy(texts)

@@ -84,7 +84,7 @@ plain - 9 3 0
 REGIONS = {"chrome": 0, "plain": 1, "article": 2}
 
 # Elements whose content is never shown as text.
-UNSEEN = "script|style|template|noscript|iframe|svg|math|object|canvas|title|textarea|select|datalist"
+UNSEEN = "script|style|template|noscript|iframe|svg|object|canvas|title|textarea|select|datalist|annotation|annotation-xml"
 # Elements that end a block of text. A line break is white space inside its block.
 BLOCKS = set(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
