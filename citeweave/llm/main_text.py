@@ -2,9 +2,10 @@
 
 A page is cut into blocks wherever a block element begins or ends. A block is
 described by its number of words, the share of them inside links, the same of
-the blocks before and after it, and the kind of region around it. A decision
-tree, trained on the labelled blocks in ``LABELLED``, decides which belong to
-the article.
+the blocks before and after it, and what the markup says about the region
+around it. A decision tree, trained on the labelled blocks in ``LABELLED``,
+decides which belong to the article. Pages that mark no article are thus
+sorted out by their words and links.
 """
 
 from __future__ import annotations
@@ -70,6 +71,57 @@ plain - 7 7 0
 plain - 12 10 0
 plain - 4 0 0
 
+plain - 1 1 0
+plain - 1 1 0
+plain - 1 1 0
+chrome - 11 0 0
+plain h 10 0 1
+plain - 44 0 1
+plain - 17 0 1
+plain - 2 0 1
+plain - 1 0 1
+plain - 71 0 1
+plain - 3 0 1
+plain - 9 0 1
+chrome - 12 0 0
+
+plain - 2 2 0
+plain - 1 1 0
+plain h 6 0 1
+plain - 1 0 1
+plain - 4 0 1
+plain - 130 0 1
+plain h 2 0 1
+plain - 12 0 1
+plain - 1 0 1
+chrome - 30 0 0
+
+plain - 150 0 1
+
+plain h 8 0 1
+plain - 60 0 1
+plain - 40 0 1
+
+plain - 2 2 0
+plain h 4 0 1
+plain - 55 0 1
+plain - 20 0 1
+plain - 7 0 1
+
+article - 3 0 1
+
+chrome - 1 1 0
+plain h 6 0 1
+plain - 95 0 1
+
+chrome - 1 1 0
+plain h 11 0 1
+plain - 5 0 1
+plain - 1 0 1
+plain - 2 0 1
+plain - 7 0 1
+chrome - 9 0 0
+
 chrome h 2 0 0
 chrome - 90 0 0
 plain h 9 0 1
@@ -92,19 +144,26 @@ BLOCKS = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CHROME = set("nav aside footer form menu button dialog".split())
-# Words in a class, id or role that tell of menus, notices, adverts and comments.
+# What the class, id or role of a box calls menus, notices, adverts and comments.
 HINTS = set(
-    "ad ads advert advertisement advertisements adsense banner breadcrumb breadcrumbs byline comment comments consent cookie cookies copyright disqus "
+    "ad ads advert advertisement advertisements adsense banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
     "footer gdpr login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promotion recommended "
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-# Words that speak for an element although a hint stands beside them, as in "content with-sidebar".
-PRAISE = set("article content entry has main post story with".split())
+# Words that may stand beside those in a name: "related-posts" is a hint, "related-work" isn't.
+FILLERS = set(
+    "area articles bar block bottom box buttons container content form group inner item items left links list main outer panel post posts right "
+    "section side site slot stories top unit wrap wrapper".split()
+)
+BOXES = set("div section aside ul ol dl table td header details figure iframe span p".split())
+# The id of a section or paragraph is often made from its text, so it tells of readers' comments at most.
+TITLED = set("section p".split())
+REMARKS = set("comment comments disqus replies".split())
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)|[!?/][^>]*+(?:>|\Z))", re.S
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _UNSEEN_END = {name: re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I) for name in UNSEEN.split("|")}
 _PART = re.compile(r"[a-z]+")
 
@@ -119,10 +178,16 @@ class Block:
 
 
 def _hinted(name: str, attributes: str) -> bool:
-    if not attributes or name in ("html", "body", "main"):
+    """Whether a box is named for something other than an article. Only whole names count, but for numbers."""
+    if not attributes or name not in BOXES:
         return False
-    parts = {p for m in _NAMED.finditer(attributes) for p in _PART.findall((m[1] or m[2] or m[3] or "").lower())}
-    return bool(parts & HINTS) and not (parts & PRAISE and not parts & {"comment", "comments", "related", "ad", "ads"})
+    for m in _NAMED.finditer(attributes):
+        hints = REMARKS if name in TITLED and m[1].lower() == "id" else HINTS
+        for word in (m[2] or m[3] or m[4] or "").lower().split():
+            parts = set(_PART.findall(word))
+            if parts & hints and parts <= HINTS | FILLERS:
+                return True
+    return False
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -137,6 +202,7 @@ def blocks_of(page: str) -> list[Block]:
     open_: list[tuple[str, int]] = []  # containers, each with the region inside it
     text: list[str] = []
     linked: list[str] = []
+    inside_of: Counter = Counter()  # how many containers of each name are open
     forms: list[bool] = []  # whether each holds an article or main element
     in_link = heading = False
     at, end = 0, len(page)
@@ -177,14 +243,16 @@ def blocks_of(page: str) -> list[Block]:
             in_link = in_link and name not in ("nav", "article", "footer")
             heading = not ends and name in ("h1", "h2", "h3", "h4", "h5", "h6")
             if open_ and open_[-1][0] == "p" or open_ and not ends and open_[-1][0] == name == "li":
-                open_.pop()
+                inside_of[open_.pop()[0]] -= 1
         if name in VOID:
             continue
         if ends:
-            if any(name == n for n, _ in open_):
+            if inside_of[name]:
                 close()
-                while open_.pop()[0] != name:
-                    pass
+                closed = ""
+                while closed != name:
+                    closed = open_.pop()[0]
+                    inside_of[closed] -= 1
             continue
         region = open_[-1][1] if open_ else REGIONS["plain"]
         inside = region
@@ -201,6 +269,7 @@ def blocks_of(page: str) -> list[Block]:
             if inside != region:
                 close()
             open_.append((name, inside))
+            inside_of[name] += 1
     close()
     if forms:
         words = Counter()
