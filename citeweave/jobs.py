@@ -19,8 +19,8 @@ from citeweave.functions.keys import id_collisions
 from citeweave.operators import analytics, children, citations, entities, graph, search, store
 from citeweave.operators.citations import current_articles
 from citeweave.operators.children import current_with
-from citeweave.plans import export, load, ranges, tables, updates
-from citeweave.session import cut_lineage, new_output_dir
+from citeweave.plans import export, links, load, ranges, tables, updates
+from citeweave.session import cut_lineage, new_output_dir, table_path
 from citeweave.sources.feed import parse_citations, read_feed, read_table, valid_citations
 
 
@@ -563,11 +563,39 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evolve_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the stored article table up to the current model, keeping its rows; returns the new version."""
-    evolved = tables.evolve(_store(spark, folder), "articles")
-    out = f"{new_output_dir(spark, 'evolve_tables')}/article_store"
-    evolved.write.parquet(out)
-    return spark.read.parquet(out)
+    """The stored article table as the current model has it, read from its files as they are."""
+    return tables.read_evolved(spark, table_path(folder, "article_store"), "articles")
+
+
+def check_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed and check every table against its declaration: table_name, rows, and how many break which rule (column or repeated key)."""
+    written = load.load_feed(_feed(spark, folder), new_output_dir(spark, "check_tables"))
+    parts = []
+    for name in tables.TARGET_TABLES:
+        checked = tables.check_rows(written[name], name)
+        counts = checked.select(F.explode(F.concat(F.array(F.lit("rows")), "errors")).alias("rule")).groupBy("rule").count()
+        parts.append(counts.select(F.lit(name).alias("table_name"), "rule", F.col("count").alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def link_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Link stored articles to the journal issues they appeared in, and requests to the PMIDs they ask for.
+
+    Issues and PMIDs are stored once each, with ids from a register. Returns
+    the rows of both link tables with the entity they point to.
+    """
+    out = new_output_dir(spark, "link_tables")
+    wanted = {
+        "jt_articles_issues": (_store(spark, folder), "id", ["journal_key", "volume", "issue"], "pagination"),
+        "jt_requests_articles": (_requests(spark, folder), "request_id", ["pmid"], "action"),
+    }
+    parts = []
+    for name, (source, left_id, keys, extra) in wanted.items():
+        register = links.Register(spark, f"{out}/register/{name}")
+        made = links.link_tables(source, left_id, keys, register, f"{out}/{name}", {"extra": F.col(extra)})
+        named = made["links"].join(made["entities"].select("entity_id", "entity"), "entity_id")
+        parts.append(named.select(F.lit(name).alias("link_table"), "left_id", "entity", "entity_id", "extra"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def export_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
