@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.keys import id_collisions
-from citeweave.operators import analytics, children, citations, entities, graph, search, store
+from citeweave.operators import analytics, children, citations, entities, graph, history, search, store
 from citeweave.operators.citations import current_articles
 from citeweave.operators.children import current_with
-from citeweave.plans import export, links, load, ranges, tables, updates
+from citeweave.plans import changes, export, links, load, ranges, tables, updates
 from citeweave.session import cut_lineage, new_output_dir, table_path
 from citeweave.sources.feed import parse_citations, read_feed, read_table, valid_citations
 
@@ -534,12 +534,25 @@ def refresh_ranges(spark: SparkSession, folder: str, width: int = 1_000) -> Data
     return ranges.range_sizes([table, left, ranges.upsert_articles(left, _feed(spark, folder))])
 
 
+def article_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which record of each article was current from which feed file to which, with their dates."""
+    return history.dated_history(_feed(spark, folder), read_table(spark, folder, "feed_files"))
+
+
+def rebase_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed's remaining articles as a fresh baseline of gzip files; returns their records, read back."""
+    records = history.rebase_feed(read_table(spark, folder, "feed_records"), f"{new_output_dir(spark, 'rebase_feed')}/feed")
+    files = records.select("file_name").distinct().withColumn("file_no", F.row_number().over(Window.orderBy("file_name")))  # one row per file
+    parsed = valid_citations(parse_citations(records, keep_raw=True, need=()))
+    return parsed.join(files, "file_name").select("id", "file_no", "record_no", "record_xml")
+
+
 def maintain_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the baseline files, apply the update files to every table, and count each article's link and child rows."""
     out = new_output_dir(spark, "maintain_tables")
     feed = _feed(spark, folder)
     loaded = load.load_feed(feed.where(~F.col("file_name").contains("u")), f"{out}/baseline")
-    return updates.count_children(updates.maintain_tables(loaded, feed, f"{out}/updated"))
+    return updates.count_children(changes.maintain_tables(loaded, feed, f"{out}/updated"))
 
 
 def load_folder(spark: SparkSession, source: str, target: str) -> DataFrame:

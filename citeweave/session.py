@@ -112,3 +112,15 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def move_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the only data file in ``folder``, which this run has written, to ``target``."""
+    fs, p = _fs(spark, folder)
+    files = [s.getPath() for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    if len(files) != 1:
+        raise ValueError(f"{folder} has {len(files)} files, not one")
+    _, to = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(files[0], to):
+        raise OSError(f"cannot move {files[0]} to {target}")

@@ -6,7 +6,7 @@ import xml.etree.ElementTree as ET
 import pytest
 
 from citeweave import jobs
-from citeweave.plans import load, updates
+from citeweave.plans import changes, load, updates
 from citeweave.sources.feed import read_feed, read_table
 from tests import brute
 from tests.brute import digits
@@ -214,7 +214,7 @@ def test_maintained_tables_hold_what_the_winning_records_bring(spark, case, tmp_
     folder, records, cits, _ = case
     feed = read_feed(spark, folder)
     loaded = load.load_feed(feed.where("file_name NOT LIKE '%u%'"), str(tmp_path / "load"))
-    first = updates.maintain_tables(loaded, feed, str(tmp_path / "first"))
+    first = changes.maintain_tables(loaded, feed, str(tmp_path / "first"))
     by_pos = {(c.file_name, c.record_no): c for c in cits}
     winner = {k: c for k, (c, _) in brute.current([c for c in cits if "u" not in c.file_name]).items()}
     for r in (r for r in records if "u" in r["file_name"]):
@@ -232,7 +232,7 @@ def test_maintained_tables_hold_what_the_winning_records_bring(spark, case, tmp_
     # Every link leads to an entity, and the same updates again change no table.
     assert first["article_author"].join(first["authors"], "author_id", "left_anti").isEmpty()
     assert first["article_keyword"].join(first["keywords"], "keyword_id", "left_anti").isEmpty()
-    second = updates.maintain_tables(first, feed, str(tmp_path / "second"))
+    second = changes.maintain_tables(first, feed, str(tmp_path / "second"))
     for name, table in first.items():
         columns = [c for c in table.columns if c not in ("loaded_at", "changed")]
         assert sorted(map(repr, table.select(columns).collect())) == sorted(map(repr, second[name].select(columns).collect())), name
