@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.keys import id_collisions
-from citeweave.operators import analytics, children, citations, entities, graph, history, search, store
+from citeweave.operators import analytics, children, citations, discovery, entities, graph, history, search, store
 from citeweave.operators.citations import current_articles
 from citeweave.operators.children import current_with
 from citeweave.plans import changes, export, links, load, ranges, tables, updates
@@ -369,6 +369,21 @@ def match_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.match_vocabulary(_feed(spark, folder), read_table(spark, folder, "mesh_vocab"))
 
 
+def journal_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-year impact factor per journal and year."""
+    return discovery.journal_impact(_feed(spark, folder))
+
+
+def hidden_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 pairs of subjects with the most bridges between them and no article of their own."""
+    return discovery.hidden_links(_feed(spark, folder))
+
+
+def suggest_headings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten subject headings for each article without any, and for the test articles."""
+    return discovery.suggest_headings(_feed(spark, folder))
+
+
 def search_index(spark: SparkSession, folder: str) -> DataFrame:
     """Full-text index over titles and abstracts, written in order of its terms."""
     return search.write_index(search.search_index(_feed(spark, folder)), f"{new_output_dir(spark, 'search_index')}/index")

@@ -144,7 +144,7 @@ def keyword_trends(records: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_pairs(sets: DataFrame, key: str, values: str, block: int) -> DataFrame:
+def sorted_pairs(sets: DataFrame, key: str, values: str, block: int) -> DataFrame:
     """All ``(ui_a, ui_b)`` with ``ui_a < ui_b`` from each row's sorted, distinct ``values``.
 
     Lists of at most ``block`` values yield their pairs where they lie.
@@ -195,7 +195,7 @@ def mesh_cooccurrence(records: DataFrame, min_articles: int = 5, block: int = 64
     frequent = per_ui.where(F.col("n") >= min_articles)
     memberships = heads.select("id", F.explode("uis").alias("ui")).join(frequent.select("ui"), "ui")
     kept = memberships.groupBy("id").agg(F.array_sort(F.collect_list("ui")).alias("uis"))
-    pairs = _sorted_pairs(kept, "id", "uis", block)
+    pairs = sorted_pairs(kept, "id", "uis", block)
     counted = pairs.groupBy("ui_a", "ui_b").agg(F.count(F.lit(1)).alias("articles")).where(F.col("articles") >= min_articles)
     a = frequent.select(F.col("ui").alias("ui_a"), F.col("n").alias("n_a"))
     b = frequent.select(F.col("ui").alias("ui_b"), F.col("n").alias("n_b"))
