@@ -255,7 +255,7 @@ def recognise(docs: DataFrame, sentences: dict[str, list[str]] | None = None, ru
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     text = F.col("text")
-    read = [_match(_identifiers(text, boundary, sentences), rules) for boundary in (_SENTENCE_END, _SENTENCE_END + r"|\s*\n\s*")]
+    read = [_match(_identifiers(text, boundary, sentences), rules) for boundary in (_SENTENCE_END, _SENTENCE_END + r"|\n")]
     return docs.withColumn("licences", F.when(text.rlike(f"(?i){SIGNS}"), F.array_union(*read)).otherwise(F.array().cast("array<string>")))
 
 

@@ -151,9 +151,11 @@ def fit(positive: list[str], unlabelled: list[str], prior: float, max_stems: int
 
 
 def train(docs: DataFrame, labels: DataFrame, max_positive: int = 1_500, max_unlabelled: int = 6_000) -> ToxicityModel:
-    """Fit on about ``max_positive`` confirmed toxic texts and ``max_unlabelled`` others at most.
+    """Fit on about ``max_positive`` confirmed toxic texts and ``max_unlabelled`` texts of any kind at most.
 
-    ``labels``: doc_id, toxic. Label 0 is used for nothing but the prior.
+    ``labels``: doc_id, toxic. Label 0 is used for nothing but the prior. The
+    unlabelled sample comes from all documents, so that toxic ones have the
+    share in it that the risk estimate takes away.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = known.agg((F.sum("toxic") + 1) / (F.count(F.lit(1)) + 2)).first()[0]
@@ -161,9 +163,8 @@ def train(docs: DataFrame, labels: DataFrame, max_positive: int = 1_500, max_unl
     toxic = known.where("toxic = 1").select("doc_id")
     chosen = F.broadcast(bounded_sample(toxic, "doc_id", max_positive))  # bounded by max_positive
     positive = sorted(texts.join(chosen, "doc_id").toLocalIterator())
-    sample = bounded_sample(docs.select("doc_id"), "doc_id", max_unlabelled)
-    others = F.broadcast(sample.join(toxic, "doc_id", "left_anti"))  # bounded by max_unlabelled
-    unlabelled = sorted(texts.join(others, "doc_id").toLocalIterator())
+    some = F.broadcast(bounded_sample(docs.select("doc_id"), "doc_id", max_unlabelled))  # bounded by max_unlabelled
+    unlabelled = sorted(texts.join(some, "doc_id", "left_semi").toLocalIterator())
     return fit([r["text"] for r in positive], [r["text"] for r in unlabelled], 1 / 3 if prior is None else prior)
 
 

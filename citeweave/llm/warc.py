@@ -11,6 +11,7 @@ from start to end: no file is held whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -79,6 +80,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1_000) -> Non
     captures.join(revisits, ["page_id", "payload_digest"], "left").select(record.alias("record")).write.option("lineSep", _EOL).text(path, compression="gzip")
 
 
+def _size(record: bytes) -> int:
+    """Bytes that the whole record has by its header, or one more than there are if the header isn't complete."""
+    head, gap, _ = record.partition(b"\r\n\r\n")
+    declared = re.search(rb"(?im)^content-length:\s*(\d+)", head) if gap else None
+    return len(head) + len(gap) + int(declared[1]) if declared else len(record) + 1
+
+
 def _parse(record: bytes) -> tuple | None:
     """Fields of a record without its version sign, or None if more of it is to come."""
     head, gap, content = record.partition(b"\r\n\r\n")
@@ -114,21 +122,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     chunks = spark.read.option("lineSep", _EOL + VERSION).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("chunk"))
 
     def parse(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file, waiting = None, None
+        file, waiting, held, size = None, [], 0, 0  # the pieces of a record, their bytes, and how many it has
         for part in parts:
             found = []
             for name, chunk in zip(part["file"], part["chunk"]):
                 if name != file:
-                    if waiting is not None:
+                    if waiting:
                         raise ValueError(f"{file} ends inside a record")
                     file, chunk = name, chunk.removeprefix(VERSION.encode())
-                record = chunk if waiting is None else waiting + between + chunk
+                waiting += [between, chunk] if waiting else [chunk]
+                held += len(chunk) + len(between) * (len(waiting) > 1)
+                if held < size:
+                    continue
+                record = b"".join(waiting)
                 fields = _parse(record)
-                waiting = record if fields is None else None
-                if fields is not None:
+                if fields is None:
+                    waiting, size = [record], _size(record)
+                else:
                     found.append(fields)
+                    waiting, held, size = [], 0, 0
             yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORDS.split(", ")])
-        if waiting is not None:
+        if waiting:
             raise ValueError(f"{file} ends inside a record")
 
     return chunks.mapInPandas(parse, RECORDS)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -42,6 +43,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_long_texts_take_time_in_proportion(spark, tmp_path):
+    """A payload full of record signs, and a text of white space: both long enough to notice if time grew with the square."""
+    signs = "\r\nWARC/1.1\r\n" * 400_000
+    pages = spark.createDataFrame([(1, "http://a/", signs)], "page_id long, url string, html string")
+    started = time.monotonic()
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    assert bytes(warc.read_archives(spark, str(tmp_path / "archives")).first().payload).decode() == signs
+    blanks = spark.createDataFrame([(1, "MIT License" + " " * 400_000 + "\n" + " " * 400_000 + "Licensed under the MIT License.")], "doc_id long, text string")
+    assert licences.recognise(blanks).first().licences == ["MIT"]
+    assert time.monotonic() - started < 60
+
+
 def test_archives_keep_every_payload_of_a_page_id(spark, tmp_path):
     """A page captured twice, once as a copy of another page, keeps its own payload."""
     shared, own = "a" * 2_000, "b" * 2_000
