@@ -265,7 +265,8 @@ def drop_leaks(docs: DataFrame, items: DataFrame, group_items: int = 20_000, **o
     # Equal texts leak the same items, so a digest of the text tells which rows to drop.
     digest = F.sha2("text", 256)
     leaked = _group_by_group(docs, items, group_items, lambda found: docs.where(F.size(found) > 0).select(digest.alias("leaked_text")), options)
-    return docs.join(leaked.distinct(), digest == F.col("leaked_text"), "left_anti")
+    leaked = leaked.distinct()
+    return docs.join(leaked, digest == leaked["leaked_text"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
