@@ -140,13 +140,34 @@ def test_top_k_ties_and_small_tables(spark):
     """Equal scores go to smaller ids across shards; few candidates give few rows; nulls take no part."""
     rows = [(k, [1, k % 3]) for k in range(50)] + [(100, None), (None, [9, 9])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    found = topk.top_k(vectors, vectors.where("vec_id IN (3, 7)"), k=4, shard_rows=5, block_rows=1, shards_per_task=2, pilot_rows=8).collect()
+    found = topk.top_k(vectors, vectors.where("vec_id IN (3, 7)"), k=4, shard_rows=5, block_rows=1, pilot_rows=8).collect()
     assert [r.vec_id for r in sorted(found, key=lambda r: (r.query_id, r.rank))] == [0, 1, 2, 4, 2, 5, 8, 11]
     few = topk.top_k(vectors.where("vec_id < 3"), vectors.where("vec_id = 0")).collect()
     assert [(r.rank, r.vec_id) for r in sorted(few, key=lambda r: r.rank)] == [(1, 1), (2, 2)]
     assert topk.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_top_k_sends_queries_to_few_regions(spark, monkeypatch):
+    """Clustered vectors, a third of them equal: most pairs of region and query are never sent, and results stay exact."""
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(40, 16)) * 1_000
+    matrix = np.floor(middles[rng.integers(0, 40, 6_000)] + rng.normal(size=(6_000, 16)) * 20).astype(int)
+    matrix[::3] = matrix[0]
+    vectors = spark.createDataFrame([(k, v) for k, v in enumerate(matrix.tolist())], "vec_id long, vector array<long>").cache()
+    sent = []
+    plain = topk.send
+    monkeypatch.setattr(topk, "send", lambda *a: sent.append((plain(*a), len(a[1].radii))) or sent[-1][0])
+    found = topk.top_k(vectors, vectors.where("vec_id % 10 = 1"), k=5, shard_rows=100, block_rows=50, pilot_rows=500).collect()
+    want = set()
+    for q in range(1, 6_000, 10):
+        scores = matrix @ matrix[q]
+        scores[q] = -(1 << 62)
+        want |= {(q, n + 1, int(k), int(scores[k])) for n, k in enumerate(np.lexsort((np.arange(6_000), -scores))[:5])}
+    assert {tuple(r) for r in found} == want
+    assert sent[0][1] >= 30 and sent[0][0].select("block").distinct().count() >= 10
+    assert sum(rows.count() for rows, _ in sent) < 0.2 * sent[0][1] * 600
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     from tokenizers import Tokenizer
