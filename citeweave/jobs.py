@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.keys import id_collisions
-from citeweave.operators import analytics, children, citations, discovery, entities, graph, history, search, store
+from citeweave.operators import analytics, children, citations, discovery, entities, graph, history, people, search, store
 from citeweave.operators.citations import current_articles
 from citeweave.operators.children import current_with
 from citeweave.plans import changes, export, links, load, ranges, tables, updates
@@ -384,6 +384,11 @@ def suggest_headings(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.suggest_headings(_feed(spark, folder))
 
 
+def identify_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Author mentions that are the same person, across articles and spellings of the first name."""
+    return people.identify_authors(_feed(spark, folder))
+
+
 def search_index(spark: SparkSession, folder: str) -> DataFrame:
     """Full-text index over titles and abstracts, written in order of its terms."""
     return search.write_index(search.search_index(_feed(spark, folder)), f"{new_output_dir(spark, 'search_index')}/index")

@@ -28,3 +28,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def smallest():
+    return data_dir("sf0.001")
