@@ -7,8 +7,9 @@ retrieves all items scoring at least ``threshold`` of what the item's own text
 would score. Retrieval is block-max WAND: postings are cut into blocks with
 their largest weight, and items that cannot reach the threshold by those
 weights are skipped. A retrieved item counts as leaked once enough of it,
-question and answer together, stands in the passage word for word, measured on
-runs of up to five words. Where answers are known as such, the passage must
+question and answer together, stands in the passage: either word for word,
+measured on runs of up to five words, or in one place and in order, with few
+words changed, added or left out. Where answers are known as such, the passage must
 also hold the answer, but for a word.
 
 The index travels to the tasks. Its size is bounded: items are taken in groups
@@ -31,6 +32,7 @@ from citeweave.llm.columns import text_function
 from citeweave.session import new_output_dir, table_path
 
 SHINGLE = 5
+SHORT = 11  # items of fewer words must be there word for word
 _SEPARATE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -43,10 +45,10 @@ def run_length(words: int) -> int:
     """Length of the runs on which an item of so many words is compared.
 
     One changed word breaks as many runs as they are long, so shorter items get
-    shorter runs, which keeps that below a fifth of them. Under eleven words, a
+    shorter runs, which keeps that below a fifth of them. In a short item, a
     changed word makes another question, and runs stay long.
     """
-    return min(SHINGLE, (words + 1) // 6) if words >= 11 else SHINGLE
+    return min(SHINGLE, (words + 1) // 6) if words >= SHORT else SHINGLE
 
 
 def shingles(words: list[bytes], size: int = SHINGLE) -> set[tuple[bytes, ...]]:
@@ -54,6 +56,16 @@ def shingles(words: list[bytes], size: int = SHINGLE) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[k:] for k in range(size)))) if len(words) >= size else {tuple(words)} if words else set()
 
 
+def aligned_share(item: np.ndarray, passage: np.ndarray) -> float:
+    """Share of an item's words left after the fewest changes, each of one word, that turn it into some part of the passage."""
+    place = np.arange(len(passage) + 1)
+    changes = np.zeros(len(passage) + 1, dtype=np.int64)
+    for k, word in enumerate(item):
+        step = np.minimum(changes + 1, np.concatenate([[k + 1], changes[:-1] + (passage != word)]))
+        changes = np.minimum.accumulate(step - place) + place
+    return 1 - int(changes.min()) / max(1, len(item))
+
+
 @dataclass
 class Postings:
     """Items that hold a term, in order, with their weights; ``last`` and ``most`` describe blocks of them."""
@@ -77,12 +89,13 @@ class ItemIndex:
         self.ids = [t[0] for t in texts]
         # The whole item, its question and its answer; short answers are compared by single words.
         self.parts = [
-            (shingles(q + a, run_length(len(q + a))), shingles(q, run_length(len(q + a))), shingles(a, run_length(len(a)) if len(a) >= 11 else 1))
+            (shingles(q + a, run_length(len(q + a))), shingles(q, run_length(len(q + a))), shingles(a, run_length(len(a)) if len(a) >= SHORT else 1))
             for _, q, a in texts
         ]
         vocabulary = dict.fromkeys(w for _, q, a in texts for w in q + a)
         self.number = {w: k for k, w in enumerate(vocabulary)}
-        counts = [Counter(self.pair_codes(q + a).tolist()) for _, q, a in texts]
+        self.words = [self.numbers(q + a) for _, q, a in texts]
+        counts = [Counter(self.pair_codes(numbers).tolist()) for numbers in self.words]
         sizes = [sum(c.values()) for c in counts]
         self.longest = max(sizes, default=1) + 1
         mean = sum(sizes) / max(1, len(sizes))
@@ -103,9 +116,12 @@ class ItemIndex:
             self.terms.append(Postings(ids, weights, [ids[min(s + block, len(ids)) - 1] for s in starts], most, max(most)))
         self.peaks = np.array([*(p.peak for p in self.terms), 0.0])  # the last stands for unknown pairs
 
-    def pair_codes(self, words: list[bytes]) -> np.ndarray:
-        """A number for each pair of neighbouring words; -1 if the items lack one of them."""
-        known = np.fromiter(map(self.number.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """A number for each word; -1 if the items lack it."""
+        return np.fromiter(map(self.number.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+
+    def pair_codes(self, known: np.ndarray) -> np.ndarray:
+        """A number for each pair of neighbouring words, given by number; -1 if the items lack one of them."""
         first, second = known[:-1], known[1:]
         return np.where((first < 0) | (second < 0), -1, first * len(self.number) + second)
 
@@ -175,14 +191,15 @@ class ItemIndex:
         words = words_of(text)
         if not words or not self.ids:
             return []
-        codes = self.pair_codes(words)
+        numbers = self.numbers(words)
+        codes = self.pair_codes(numbers)
         terms = np.full(len(codes), -1)
         likely = np.flatnonzero(codes >= 0)
         place = np.searchsorted(self.codes, codes[likely])
         known = self.codes[place] == codes[likely]
         terms[likely[known]] = place[known]
-        # Passages overlap by the longest item, so each item lies whole in one of them.
-        step, size = self.longest, 2 * self.longest
+        # Passages overlap by more than the longest item, so each item lies whole in one of them, also with some words added.
+        step, size = self.longest, 2 * self.longest + self.longest // 4
         starts = np.arange(0, max(1, len(words) - step), step)
         total = np.concatenate([[0.0], np.cumsum(self.peaks[terms])])
         bound = total[np.minimum(starts + size, len(terms))] - total[np.minimum(starts, len(terms))]
@@ -197,6 +214,8 @@ class ItemIndex:
                 there = there or shingles_and_ends(words[start : start + size])
                 whole, question, answer = (len(p & there) / len(p) if p else 1.0 for p in self.parts[item])
                 answered = not self.need_answer or answer >= self.overlap or len(self.parts[item][2] - there) <= 1
+                if answered and whole < self.overlap and len(self.words[item]) >= SHORT:
+                    whole = aligned_share(self.words[item], numbers[start : start + size])
                 if whole >= self.overlap and answered and score > best.get(item, (0, 0.0))[1]:
                     best[item] = self.ids[item], score, question, answer
         return [best[k] for k in sorted(best)]

@@ -247,6 +247,40 @@ def test_one_changed_word_hides_no_leak(spark, folder):
         assert all(r.item_id in {leak[0] for leak in index.leaks(text)} for text in edits)
 
 
+def test_lightly_edited_items_are_found(spark, folder):
+    """Two words changed, added or left out anywhere in a benchmark item of fifteen words or more hide no leak."""
+    rng = random.Random(4)
+    items = contamination.split_items(spark.read.parquet(table_path(folder, "benchmark"))).collect()
+    index = contamination.ItemIndex([tuple(r) for r in items], need_answer=False)
+    for r in items:
+        for edit in (["other"], ["other", "{}"], []):
+            words = [w.decode() for w in contamination.words_of(r.question) + contamination.words_of(r.answer)]
+            if len(words) < 15:
+                continue
+            for k in sorted(rng.sample(range(len(words)), 2), reverse=True):
+                words[k : k + 1] = [w.format(words[k]) for w in edit]
+            text = " ".join(["filler"] * rng.randint(0, 300) + words + ["filler"] * 100)
+            assert r.item_id in {leak[0] for leak in index.leaks(text)}
+
+
+def test_aligned_share_counts_the_fewest_changes():
+    rng = random.Random(6)
+
+    def changes(a, b):
+        last = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row = [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+            last = row
+        return last[-1]
+
+    for _ in range(200):
+        item, passage = ([rng.randint(0, 3) for _ in range(rng.randint(low, 7))] for low in (1, 0))
+        fewest = min(changes(item, passage[i:j]) for i in range(len(passage) + 1) for j in range(i, len(passage) + 1))
+        assert contamination.aligned_share(np.array(item), np.array(passage, dtype=int)) == 1 - fewest / len(item)
+
+
 def test_groups_of_items_are_loaded_one_by_one(spark):
     """Groups are fetched in turn and together give all leaks."""
     items = spark.createDataFrame([(k, " ".join(f"w{k}x{n}" for n in range(12)), "") for k in range(12)], "item_id long, question string, answer string")
