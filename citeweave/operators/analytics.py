@@ -8,6 +8,8 @@ window limit ahead of the shuffle.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from citeweave.functions.dates import publication_year
 from citeweave.functions.keys import identity_key, surrogate_id
 from citeweave.operators.children import citation_edges, current_with, unnest_authors, unnest_keywords, unnest_mesh_descriptors
 from citeweave.operators.entities import AUTHOR_KEY, journal_columns
-from citeweave.session import cut_lineage
+from citeweave.session import cut_lineage, store_rows
 
 _PUBDATE = "mc.Article.Journal.JournalIssue.PubDate"
 
@@ -214,63 +216,46 @@ def mesh_cooccurrence(records: DataFrame, min_articles: int = 5, block: int = 64
 def author_collaboration(records: DataFrame, heavy_authors: int = 64) -> DataFrame:
     """For each author natural key: distinct current articles and distinct co-author keys.
 
-    Co-authors are counted exactly without pairing every author of a large
-    article with every other, and without gathering any author's articles
-    into one row:
-
-    - Articles with at most ``heavy_authors`` distinct authors ("light") emit
-      their author pairs, at most ``heavy_authors`` squared per article.
-    - Authors of larger ("heavy") articles are grouped by the set of heavy
-      articles they belong to, identified by an order-free signature (the
-      count and two XOR-folded 64-bit hashes of the article ids, all partial
-      aggregates). Each distinct set is expanded once to the distinct
-      authors of its articles; that count covers every co-author met through
-      a heavy article.
-    - A light pair adds a co-author only when the other author is not already
-      in that expansion (an anti join on signature and author).
+    An author of one article has all its other authors as co-authors. For the
+    rest, author lists are united. Pairs of authors are never stored or
+    shuffled, since large articles have too many of them:
+
+    - Authors are dealt into groups by their first article, so that authors who
+      publish together tend to share a group. On average, a group has at most as
+      many author pairs as a thousand articles of ``heavy_authors`` authors.
+    - A group gets each author list that it needs once, for all its authors.
     """
     authors = unnest_authors(current_with(records, "authors"))
-    links = authors.select("article_id", identity_key(*AUTHOR_KEY).alias("author_id"), *AUTHOR_KEY).dropDuplicates(
-        ["article_id", "author_id"]
-    )
-    links = cut_lineage(links)
-    keys = links.groupBy("author_id", *AUTHOR_KEY).agg(F.count(F.lit(1)).alias("articles"))
-    slim = links.select("article_id", "author_id")
-    sizes = slim.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = slim.join(sizes, "article_id")
-    light = sized.where(F.col("n") <= heavy_authors).select("article_id", "author_id")
-    heavy = sized.where(F.col("n") > heavy_authors).select("article_id", "author_id")
-
-    signatures = heavy.groupBy("author_id").agg(
-        F.struct(
-            F.count(F.lit(1)).alias("n"),
-            F.bit_xor(F.xxhash64("article_id")).alias("h1"),
-            F.bit_xor(F.xxhash64(F.lit("set"), "article_id")).alias("h2"),
-        ).alias("sig")
-    )
-    set_articles = heavy.join(signatures, "author_id").select("sig", "article_id").distinct()
-    reach = set_articles.join(heavy, "article_id").select("sig", F.col("author_id").alias("other_id")).distinct()
-    reach = cut_lineage(reach)
-    via_heavy = (
-        reach.groupBy("sig")
-        .agg((F.count(F.lit(1)) - F.lit(1)).alias("via_heavy"))
-        .join(signatures, "sig")
-        .select("author_id", "via_heavy")
-    )
-
-    other = light.select("article_id", F.col("author_id").alias("other_id"))
-    pairs = light.join(other, "article_id").where(F.col("author_id") != F.col("other_id")).select("author_id", "other_id").distinct()
-    with_sig = pairs.join(signatures, "author_id", "left")
-    uncovered = with_sig.where(F.col("sig").isNull()).unionByName(
-        with_sig.where(F.col("sig").isNotNull()).join(reach, ["sig", "other_id"], "left_anti")
-    )
-    via_light = uncovered.groupBy("author_id").agg(F.count(F.lit(1)).alias("via_light"))
-    coauthors = F.coalesce("via_heavy", F.lit(0)) + F.coalesce("via_light", F.lit(0))
-    return (
-        keys.join(via_heavy, "author_id", "left")
-        .join(via_light, "author_id", "left")
-        .select(*AUTHOR_KEY, "articles", coauthors.cast("bigint").alias("coauthors"))
-    )
+    links = store_rows(authors.select("article_id", *AUTHOR_KEY).distinct(), "author_collaboration")
+    slim = links.select("article_id", identity_key(*AUTHOR_KEY).alias("author_id"))
+    # Half of an identity tells the authors of a few lists apart.
+    lists = slim.groupBy("article_id").agg(F.collect_list("author_id.h1").alias("authors"))
+    keys = links.groupBy(*AUTHOR_KEY).agg(F.count(F.lit(1)).alias("articles"), F.min("article_id").alias("home"))
+    keys = keys.withColumn("author_id", identity_key(*AUTHOR_KEY))
+    once = keys.where("articles = 1").join(lists.select(F.col("article_id").alias("home"), (F.size("authors") - 1).cast("bigint").alias("coauthors")), "home")
+
+    pairs = lists.agg(F.sum(F.pow(F.size("authors"), F.lit(2)))).first()[0] or 0
+    groups = max(records.sparkSession.sparkContext.defaultParallelism, int(pairs / (1_000 * heavy_authors**2)) + 1)
+    dealt = keys.where("articles > 1").select("author_id", F.pmod(F.xxhash64("home"), F.lit(groups)).cast("int").alias("part"))
+    members = slim.join(dealt, "author_id").groupBy("article_id", "part").agg(F.collect_list("author_id").alias("members"))
+    wanted = members.join(lists, "article_id").select("part", F.col("members.h1").alias("h1"), F.col("members.h2").alias("h2"), "authors")
+    counted = wanted.groupBy("part").applyInPandas(_count_coauthors, "h1 bigint, h2 bigint, coauthors bigint")
+    several = keys.join(counted.select(F.struct("h1", "h2").alias("author_id"), "coauthors"), "author_id")
+    columns = [*AUTHOR_KEY, "articles", "coauthors"]
+    return once.select(columns).unionByName(several.select(columns))
+
+
+def _count_coauthors(rows: pd.DataFrame) -> pd.DataFrame:
+    """h1, h2, coauthors of every member, from rows that hold members and the author list of their article."""
+    lists = rows["authors"].to_numpy()
+    h1, h2 = np.concatenate(rows["h1"].to_numpy()), np.concatenate(rows["h2"].to_numpy())
+    place = np.repeat(np.arange(len(rows)), rows["h1"].map(len))
+    order = np.lexsort((h2, h1))
+    h1, h2, place = h1[order], h2[order], place[order]
+    starts = np.flatnonzero(np.r_[True, (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])])
+    ends = np.r_[starts[1:], len(h1)]
+    found = [len(np.unique(np.concatenate(lists[place[i:j]]))) - 1 for i, j in zip(starts, ends)]
+    return pd.DataFrame({"h1": h1[starts], "h2": h2[starts], "coauthors": found})
 
 
 def approx_distinct_authors(records: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -1,12 +1,15 @@
 """Reports over current articles against plain-Python computations of the same feed."""
 
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from citeweave import jobs
 from citeweave.operators import analytics
+from citeweave.session import checkpoint_root
 from citeweave.sources.feed import read_feed
 from tests import brute
 
@@ -125,6 +128,27 @@ def test_author_collaboration(spark, case, heavy):
     assert got == _author_truth(cur)
 
 
+def test_large_articles_need_no_room_for_author_pairs(spark, monkeypatch):
+    """Each of 60 articles, made up for the test, lists another half of 600 authors."""
+    rng, co = random.Random(5), defaultdict(set)
+    listed = {article: rng.sample(range(600), 300) for article in range(60)}
+    for names in listed.values():
+        for name in names:
+            co[name].update(names)
+    rows = [(article, str(name), None, None, None) for article, names in listed.items() for name in names]
+    authors = spark.createDataFrame(rows, "article_id long, last_name string, first_name string, collective_name string, identifier string")
+    monkeypatch.setattr(analytics, "current_with", lambda records, _: records)
+    monkeypatch.setattr(analytics, "unnest_authors", lambda current: current)
+
+    def stored():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    before = stored()
+    got = {int(r.last_name): r.coauthors for r in analytics.author_collaboration(authors).collect()}
+    assert got == {name: len(others) - 1 for name, others in co.items()}
+    assert stored() - before < 2_000_000
+
+
 def _graph(cur):
     nodes = sorted(cur)
     edges = {(s, d) for s, d in _cited(cur) if d in cur}
