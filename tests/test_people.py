@@ -63,3 +63,11 @@ def test_repeated_names_within_and_across_articles(spark, monkeypatch):
     want = _persons(rows)
     assert {tuple(r) for r in people.identify_authors(None).collect()} == want
     assert 40 < len({r[2:4] for r in want}) < len(want) - 40
+
+
+def test_large_articles_give_no_more_clues_than_mentions(spark):
+    """Each of 20 articles, made up for the test, lists another half of 120 authors."""
+    rng = random.Random(3)
+    rows = [((article, pos), f"a{name}", "") for article in range(20) for pos, name in enumerate(rng.sample(range(120), 60))]
+    mentions = spark.createDataFrame(rows, "id struct<article_id long, pos int>, last string, first string")
+    assert 0 < people.telling_coauthors(mentions).count() <= len(rows)
