@@ -8,7 +8,11 @@ is one term; escapes and CDATA stand for the text that they spell.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,17 +77,22 @@ def article_terms(records: DataFrame, extra: dict | None = None) -> DataFrame:
     return current.select("id", markup_terms(F.col("title")).alias("title"), sections.alias("sections"), *(extra or {}))
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the terms of a few articles at a time: memory doesn't grow with the articles of a task."""
+    for batch in batches:
+        places = []
+        for text in ("title", "abstract"):
+            found = batch[text].flatten()
+            hits = {f"{t}_hits": pa.array(np.full(len(found), t == text, dtype=np.int64)) for t in ("title", "abstract")}
+            places.append(pa.table({"term": found, "article_id": batch["id"].take(pc.list_parent_indices(batch[text])), **hits}))
+        counted = pa.concat_tables(places).group_by(["term", "article_id"]).aggregate([("title_hits", "sum"), ("abstract_hits", "sum")])
+        yield from counted.rename_columns(["term", "article_id", "title_hits", "abstract_hits"]).to_batches()
+
+
 def search_index(records: DataFrame) -> DataFrame:
     """term, article_id, title_hits, abstract_hits: how often each term occurs in each current article."""
-    texts = article_terms(records)
-    places = F.concat(
-        F.transform("title", lambda t: F.struct(t.alias("term"), F.lit(1).alias("title"), F.lit(0).alias("abstract"))),
-        F.transform(F.flatten("sections"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("title"), F.lit(1).alias("abstract"))),
-    )
-    # The rows of an article lie together already, so counting them needs no shuffle.
-    hits = texts.select("id", F.explode(places).alias("p")).groupBy("id", "p.term")
-    counted = hits.agg(F.sum("p.title").alias("title_hits"), F.sum("p.abstract").alias("abstract_hits"))
-    return counted.select("term", F.col("id").alias("article_id"), "title_hits", "abstract_hits")
+    texts = article_terms(records).select("id", "title", F.flatten("sections").alias("abstract"))
+    return texts.mapInArrow(_count_terms, "term string, article_id bigint, title_hits bigint, abstract_hits bigint")
 
 
 def write_index(index: DataFrame, path: str) -> DataFrame:

@@ -41,6 +41,12 @@ def test_search_index(spark, folder):
     assert got == want
 
 
+def test_terms_are_counted_article_by_article(spark, sf001):
+    """Only the choice of current versions groups rows: a table of all terms of a task's articles would grow with the feed."""
+    plan = search.search_index(jobs.read_feed(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
+
+
 def test_descriptor_mentions(spark, folder):
     phrases = {}
     for r in brute.table(folder, "mesh_vocab"):
