@@ -121,21 +121,95 @@ def vocabulary_phrases(vocabulary: DataFrame) -> DataFrame:
     return named.select("descriptor_ui", F.array_join(terms(F.col("name")), " ").alias("phrase")).where("phrase != ''").distinct()
 
 
+class PhraseFinder:
+    """Finds the places where phrases begin in the texts of a few articles at a time.
+
+    The phrases form a tree of words. All places of all texts go down the tree
+    together, one word per step, and only those that still match go on.
+    """
+
+    def __init__(self, phrases: pa.Table) -> None:
+        """``phrases`` has the columns descriptor_ui and phrase (terms joined by spaces)."""
+        phrases = phrases.combine_chunks()
+        uis = phrases["descriptor_ui"].combine_chunks().dictionary_encode()
+        split = pc.split_pattern(phrases["phrase"].combine_chunks(), " ")
+        words = split.flatten().dictionary_encode()
+        self.uis, self.words = uis.dictionary, words.dictionary
+        ui, word = uis.indices.to_numpy(), words.indices.to_numpy().astype(np.int64)
+        length = pc.list_value_length(split).to_numpy()
+        start, node = np.cumsum(length) - length, np.zeros(len(length), dtype=np.int64)
+        # For each step: the branches (node and next word), and the descriptors of the phrases that end there.
+        self.steps = []
+        left = np.arange(len(length))
+        while len(left):
+            depth = len(self.steps)
+            branches, node = np.unique(node * len(self.words) + word[start[left] + depth], return_inverse=True)
+            ends = length[left] == depth + 1
+            order = np.argsort(node[ends], kind="stable")
+            count = np.bincount(node[ends], minlength=len(branches))
+            self.steps.append((branches, np.cumsum(count) - count, count, ui[left[ends]][order]))
+            left, node = left[~ends], node[~ends]
+
+    def places(self, words: pa.Array, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each place and descriptor found, once. ``end`` is where the text of each word ends."""
+        word = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place = np.flatnonzero(word >= 0)
+        node, found = np.zeros(len(place), dtype=np.int64), [np.zeros(0, dtype=np.int64)]
+        for depth, (branches, first, count, uis) in enumerate(self.steps):
+            inside = place + depth < end[place]
+            place, node = place[inside], node[inside]
+            following = word[place + depth]
+            key = node * len(self.words) + following
+            node = np.minimum(np.searchsorted(branches, key), len(branches) - 1)
+            fits = (branches[node] == key) & (following >= 0)
+            place, node = place[fits], node[fits]
+            n = count[node]
+            nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            found.append(np.repeat(place, n) * len(self.uis) + uis[np.repeat(first[node], n) + nth])
+        return np.divmod(np.unique(np.concatenate(found)), max(1, len(self.uis)))
+
+    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """article_id, descriptor_ui, mentions, in_headings from batches of id, headings, texts."""
+        for batch in batches:
+            texts = batch["texts"].flatten()
+            length = pc.list_value_length(texts).to_numpy(zero_copy_only=False)
+            of_text = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["texts"]).to_numpy(zero_copy_only=False))
+            place, ui = self.places(texts.flatten(), np.repeat(np.cumsum(length), length))
+            pair, mentions = np.unique(np.repeat(of_text, length)[place] * len(self.uis) + ui, return_counts=True)
+            known = pc.fill_null(pc.index_in(batch["headings"].flatten(), value_set=self.uis), -1).to_numpy(zero_copy_only=False)
+            of_heading = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["headings"]).to_numpy(zero_copy_only=False))
+            headings = (of_heading * len(self.uis) + known)[known >= 0]
+            article, ui = np.divmod(pair, max(1, len(self.uis)))
+            columns = [batch["id"].take(pa.array(article)), self.uis.take(pa.array(ui)), pa.array(mentions), pa.array(np.isin(pair, headings))]
+            yield pa.RecordBatch.from_arrays(columns, ["article_id", "descriptor_ui", "mentions", "in_headings"])
+
+
 def descriptor_mentions(records: DataFrame, vocabulary: DataFrame, broadcast_phrases: int = BROADCAST_PHRASES) -> DataFrame:
     """article_id, descriptor_ui, mentions, in_headings: the vocabulary's descriptors in titles and abstracts.
 
-    A place in a text is looked up by its first term, and by its first two.
-    That leaves few phrases, and each is compared with the text that follows.
+    Every task gets the phrases and counts a few articles at a time, so memory
+    doesn't grow with the articles of a task. More than ``broadcast_phrases``
+    phrases are joined with the texts instead.
     """
-    phrases = vocabulary_phrases(vocabulary).withColumn("start", F.substring_index("phrase", " ", 2))
+    phrases = vocabulary_phrases(vocabulary)
     longest, n = phrases.agg(F.max(F.size(F.split("phrase", " "))), F.count(F.lit(1))).first()
-    if n <= broadcast_phrases:
-        phrases = F.broadcast(phrases)
     headings = F.transform(F.col(CHILD_LISTS["headings"]), lambda h: h["DescriptorName"]["_UI"])
-    texts = article_terms(records, {"headings": headings})
-    every = F.concat(F.array("title"), F.col("sections"))
-    texts = texts.select("id", "headings", F.posexplode(every).alias("section", "terms"))
-    following = F.transform("terms", lambda t, i: F.array_join(F.slice("terms", i + 1, longest or 1), " "))
+    texts = article_terms(records, {"headings": F.coalesce(headings, F.array().cast("array<string>"))})
+    texts = texts.select("id", "headings", F.concat(F.array("title"), F.col("sections")).alias("texts"))
+    if n <= broadcast_phrases:
+        return texts.mapInArrow(PhraseFinder(phrases.toArrow()).count, "article_id bigint, descriptor_ui string, mentions bigint, in_headings boolean")
+    return _joined_mentions(texts, phrases, longest)
+
+
+def _joined_mentions(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
+    """The same for a vocabulary too large for one task.
+
+    A place in a text is looked up by its first term, and by its first two.
+    That leaves few phrases, and each is compared with the text that follows.
+    """
+    phrases = phrases.withColumn("start", F.substring_index("phrase", " ", 2))
+    texts = texts.select("id", "headings", F.posexplode("texts").alias("section", "terms"))
+    following = F.transform("terms", lambda t, i: F.array_join(F.slice("terms", i + 1, longest), " "))
     places = texts.select("id", "headings", "section", F.posexplode(following).alias("place", "text"))
     starts = F.array_distinct(F.array(F.substring_index("text", " ", 1), F.substring_index("text", " ", 2)))
     found = places.select("*", F.explode(starts).alias("start")).join(phrases, "start")

@@ -61,6 +61,21 @@ def test_descriptor_mentions(spark, folder):
     assert want and got == want
 
 
+def test_mentions_are_counted_article_by_article(spark, sf001):
+    """Only the choice of current versions groups rows. A vocabulary too large for one task gives the same mentions."""
+    records, vocabulary = jobs.read_feed(spark, sf001), jobs.read_table(spark, sf001, "mesh_vocab")
+    found = search.descriptor_mentions(records, vocabulary)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    joined = search.descriptor_mentions(records, vocabulary, broadcast_phrases=0)
+    assert sorted(found.collect()) == sorted(joined.collect())
+
+
+def test_mentions_without_phrases_or_texts(spark, sf001):
+    records, vocabulary = jobs.read_feed(spark, sf001), jobs.read_table(spark, sf001, "mesh_vocab")
+    assert search.descriptor_mentions(records, vocabulary.limit(0)).isEmpty()
+    assert search.descriptor_mentions(records.limit(0), vocabulary).isEmpty()
+
+
 def test_markup_escapes_and_cdata(spark):
     # Texts made up for the test.
     texts = ["H<sub>2</sub>O", "a&amp;lt;b", "x<![CDATA[<i>&amp;y</i>]]>z", "caf&#233;s &#x1F600;&#xe9;", "<i a='>'>q</i><!-- no <b> -->r; s&gt;t", "A1 b-C", None]
