@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +17,7 @@ from citeweave.operators.analytics import sorted_pairs
 from citeweave.operators.children import CHILD_LISTS, citation_edges, current_with
 from citeweave.operators.entities import journal_columns
 from citeweave.operators.search import article_terms
-from citeweave.session import cut_lineage
+from citeweave.session import cut_lineage, store_rows
 
 
 def heading_uis() -> Column:
@@ -86,6 +91,49 @@ def hidden_links(records: DataFrame, min_articles: int = 5, top: int = 100, bloc
     return best.join(through, "rnk").select("rnk", F.col("name_a").alias("ui_a"), F.col("name_b").alias("ui_b"), "bridges", "via")
 
 
+class PairCounter:
+    """Counts the articles that have both a term and a heading, as numbered pairs: term * headings + heading.
+
+    ``least`` has, for each term, how many articles a heading must have to be counted with it.
+    """
+
+    # Pairs held at a time, at eight bytes each.
+    HELD = 8_000_000
+
+    def __init__(self, terms: pa.Array, uis: pa.Array, articles: np.ndarray, least: np.ndarray) -> None:
+        self.terms, self.uis, self.articles, self.least = terms, uis, articles, least
+
+    def pairs(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        def numbered(column: str, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            number = pc.fill_null(pc.index_in(batch[column].flatten(), value_set=known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+            return number, pc.list_value_length(batch[column]).to_numpy(zero_copy_only=False)
+
+        (term, terms), (ui, uis) = numbered("terms", self.terms), numbered("uis", self.uis)
+        first, article = np.cumsum(uis) - uis, np.repeat(np.arange(len(batch)), terms)[term >= 0]
+        term = term[term >= 0]
+        for part in range(0, len(term), 100_000):
+            of = article[part : part + 100_000]
+            n = uis[of]
+            nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            one, two = np.repeat(term[part : part + 100_000], n), ui[np.repeat(first[of], n) + nth]
+            yield (one * len(self.uis) + two)[self.articles[two] >= self.least[one]]
+
+    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """pair and k from batches of terms and uis. A pair comes again with later articles."""
+        held, size = [np.zeros(0, dtype=np.int64)], 0
+        for pairs in chain.from_iterable(map(self.pairs, batches)):
+            held.append(pairs)
+            size += len(pairs)
+            if size >= self.HELD:
+                yield self.tally(held)
+                held, size = held[:1], 0
+        yield self.tally(held)
+
+    @staticmethod
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(held), return_counts=True)], ["pair", "k"])
+
+
 def suggest_headings(records: DataFrame, top: int = 10, min_articles: int = 20, doubt: float = 4.0) -> DataFrame:
     """Subject headings that fit a text: article_id, rnk, descriptor_ui, score, test.
 
@@ -97,20 +145,33 @@ def suggest_headings(records: DataFrame, top: int = 10, min_articles: int = 20,
 
     Articles with headings teach, except those whose id ends in 0. These test
     the suggestions, and get some like the articles without headings.
+
+    Every task gets the headings and the terms of at least ``min_articles``
+    articles, and counts their pairs as numbers.
     """
+    spark = records.sparkSession
     texts = article_terms(records, {"uis": heading_uis()})
     terms = F.array_distinct(F.concat("title", F.flatten("sections")))
     has = F.size("uis") > 0
-    articles = cut_lineage(texts.select("id", terms.alias("terms"), "uis", has.alias("has"), (has & (F.col("id") % 10 == 0)).alias("test")))
+    articles = store_rows(texts.select("id", terms.alias("terms"), "uis", has.alias("has"), (has & (F.col("id") % 10 == 0)).alias("test")), "heading_texts")
     learned, asked = articles.where("has AND NOT test"), articles.where("test OR NOT has")
-    n = learned.count()
-    prior = learned.select(F.explode("uis").alias("ui")).groupBy("ui").agg((F.count(F.lit(1)) / F.lit(max(1, n))).alias("prior"))
-    frequent = learned.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_articles)
-    pairs = learned.select("uis", F.explode("terms").alias("term")).join(frequent.select("term"), "term").select("term", F.explode("uis").alias("ui"))
-    counted = pairs.groupBy("term", "ui").agg(F.count(F.lit(1)).alias("k")).join(frequent, "term").join(prior, "ui")
+    n = max(1, learned.count())
+    headings = learned.select(F.explode("uis").alias("ui")).groupBy("ui").agg(F.count(F.lit(1)).alias("articles")).toArrow()
+    frequent = learned.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_articles).toArrow()
+    headings, frequent = (t.append_column("number", pa.array(np.arange(len(t)))) for t in (headings, frequent))
+    prior = spark.createDataFrame(headings).select(F.col("number").alias("u"), "ui", (F.col("articles") / F.lit(n)).alias("prior"))
+
+    # Everyone gets the most frequent headings at least. What scores less than all of them is never suggested.
+    having, found = headings["articles"].to_numpy(), frequent["n"].to_numpy()
+    floor = np.sort(having)[-top] / n if len(having) >= top else 0.0
+    least = np.floor(found * floor + doubt * np.sqrt(found * floor * (1 - floor)))
+    counter = PairCounter(frequent["term"].combine_chunks(), headings["ui"].combine_chunks(), having, least)
+    pairs = learned.select("terms", "uis").mapInArrow(counter.count, "pair bigint, k bigint").groupBy("pair").agg(F.sum("k").alias("k"))
+    numbered = pairs.select(F.expr(f"pair DIV {max(1, len(headings))}").alias("t"), (F.col("pair") % max(1, len(headings))).alias("u"), "k")
+    counted = numbered.join(spark.createDataFrame(frequent).withColumnRenamed("number", "t"), "t").join(prior, "u")
     z, p = F.lit(doubt * doubt), F.col("k") / F.col("n")
     surely = (p + z / (2 * F.col("n")) - F.sqrt(z * (p * (1 - p) + z / (4 * F.col("n"))) / F.col("n"))) / (1 + z / F.col("n"))
-    telling = counted.withColumn("score", surely).where(F.col("score") > F.col("prior"))
+    telling = counted.withColumn("score", surely).where((F.col("score") > F.col("prior")) & (F.col("score") >= F.lit(float(floor))))
     # No text needs more than the best few headings of a term.
     best = Window.partitionBy("term").orderBy(F.desc("score"), "ui")
     telling = telling.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top).select("term", "ui", "score")

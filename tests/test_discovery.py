@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from citeweave import jobs
@@ -81,3 +83,21 @@ def test_a_telling_term_brings_its_heading(spark):
         rows.append(("n1", k, xml.format(k, "zebrafish" if fish or k == 1_196 else "mice", "".join(map(heading, uis)) if k < 1_190 else "")))
     got = discovery.suggest_headings(spark.createDataFrame(rows, "file_name string, record_no int, record_xml string")).where("NOT test").collect()
     assert {r.article_id for r in got if r.descriptor_ui == "D99"} == {1_191, 1_196, 1_198} and len(got) == 100
+
+
+def test_pairs_of_terms_and_headings_are_counted_in_bounded_parts(monkeypatch):
+    # Made-up articles. "b" counts only with headings of two articles or more.
+    monkeypatch.setattr(discovery.PairCounter, "HELD", 3)
+    articles = [(["a", "b", "rare"], ["D1", "D2"]), (["a"], ["D1"]), ([], ["D1"]), (["b", "a"], ["D1", "D3"])]
+    batches = [pa.RecordBatch.from_pylist([{"terms": t, "uis": u} for t, u in part]) for part in (articles[:2], articles[2:])]
+    counter = discovery.PairCounter(pa.array(["a", "b"]), pa.array(["D1", "D2", "D3"]), np.array([4, 1, 1]), np.array([0, 2]))
+    parts, got = list(counter.count(iter(batches))), Counter()
+    for row in (r for part in parts for r in part.to_pylist()):
+        got[row["pair"]] += row["k"]
+    assert len(parts) > 1 and got == {0: 3, 1: 1, 2: 1, 3: 2}
+
+
+def test_pairs_leave_spark_counted(spark, sf001):
+    """A row per article, term and heading would grow with the feed many times over."""
+    plan = discovery.suggest_headings(jobs.read_feed(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(uis" not in plan
