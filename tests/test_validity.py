@@ -20,6 +20,8 @@ CASES = [
     ("trailing text", "text", "</PubmedArticle>", None),
     ("trailing words", "text", " words", None),
     ("trailing comment", "text", "\n<!-- end -->\n", " text"),
+    ("trailing comment with a tag", "text", "<!-- </PubmedArticle -->", " text"),
+    ("section cut short", "see <![CDATA[this", "", None),
 ]
 
 
@@ -43,3 +45,11 @@ def test_every_job_finds_the_same_valid_records(spark, records, tmp_path):
 def test_texts_are_stored_as_written(records):
     got = {r.id: r.abstract for r in load.title_abstract(records).collect()}
     assert got == {k: case[3] for k, case in enumerate(CASES, 1) if case[3] is not None}
+
+
+def test_a_child_table_reads_only_its_part_of_the_citations(records, tmp_path, capsys):
+    current = load.load_feed(records, str(tmp_path / "parts"))["current"]
+    load.child_tables(current)["genes"].explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GeneSymbol" in plan
+    assert "AuthorList" not in plan
